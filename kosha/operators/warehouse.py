@@ -99,13 +99,13 @@ def stg_customer(dim: DataFrame) -> DataFrame:
     return dim.select(F.col("customer_id").alias("CustomerID"), F.col("customer_name").alias("FullName"))
 
 
-def wh_fact_transactions_wide(silver_atm: DataFrame, silver_upi: DataFrame, keep_raw_amount: bool = False) -> DataFrame:
+def wh_fact_transactions_wide(silver_atm: DataFrame, silver_upi: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The declared transaction fact, which keeps channel, UPI handles and device.
 
     ``TransactionKey`` numbers the rows 1..n over range partitions (order:
     channel, transaction id, then the rest of the row, so equal rows are the
-    only ties and they are interchangeable). ``keep_raw_amount`` keeps the
-    unrounded amount as ``_amount`` for range checks.
+    only ties and they are interchangeable). ``keep`` may name ``_amount``
+    (the unrounded amount, for range checks) and ``_txn_timestamp``.
     """
     atm = silver_atm.select(
         "transaction_id", "txn_timestamp", "customer_id", "account_number", "channel", "txn_type", "amount",
@@ -131,6 +131,7 @@ def wh_fact_transactions_wide(silver_atm: DataFrame, silver_upi: DataFrame, keep
         F.col("device_id").alias("DeviceID"),
         F.col("location").alias("Location"),
         F.col("amount").alias("_amount"),
+        F.col("txn_timestamp").alias("_txn_timestamp"),
     )
     order: list[Column] = [F.col(c) for c in ("Channel", "TransactionID", "DateKey", "CustomerID", "AccountNumber",
                                                "TxnType", "_amount", "Status", "ATMID", "PayerUPI", "PayeeUPI",
@@ -138,7 +139,7 @@ def wh_fact_transactions_wide(silver_atm: DataFrame, silver_upi: DataFrame, keep
     keyed = global_row_number(rows, order, name="TransactionKey")
     cols = ["TransactionKey", "TransactionID", "DateKey", "CustomerID", "AccountNumber", "Channel", "TxnType",
             "Amount", "Status", "ATMID", "PayerUPI", "PayeeUPI", "DeviceID", "Location"]
-    return keyed.select(*cols, *(["_amount"] if keep_raw_amount else []))
+    return keyed.select(*cols, *keep)
 
 
 def wh_fact_alerts(alerts: DataFrame) -> DataFrame:
