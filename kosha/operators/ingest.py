@@ -42,15 +42,20 @@ def classify_channel(path: Column) -> Column:
 
 
 def _line_digest() -> Column:
-    """Stable digest of a line's file and values (NULLs distinguished from text)."""
+    """SHA-256 (hex) of a line's file and raw values.
+
+    Fields are joined with U+0001 and a NULL is written as U+0002, so NULL and
+    empty text differ; the formula is plain enough to recompute in any SQL
+    engine.
+    """
     fields = [F.col("source_file")] + [F.col(c) for c in RAW_COLUMNS]
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(c, F.lit("\u0002")) for c in fields]), 256)
 
 
-def resolve_id() -> Column:
-    """First feed id that is not NULL, '' or '0'; else a digest of the line."""
+def resolve_id(digest: Column) -> Column:
+    """First feed id that is not NULL, '' or '0'; else ``ROW-`` and the line digest's first 32 digits."""
     feed_id = F.coalesce(*[F.when(~F.col(c).isin("", "0"), F.col(c)) for c in config.ID_COLUMNS])
-    return F.coalesce(feed_id, F.concat(F.lit("ROW-"), F.substring(_line_digest(), 1, 32)))
+    return F.coalesce(feed_id, F.concat(F.lit("ROW-"), F.substring(digest, 1, 32)))
 
 
 def has_feed_id() -> Column:
@@ -73,9 +78,9 @@ def resolve_lines(lines: DataFrame, now: Column, rules: config.BatchRules = conf
     No candidate gives 0.
     """
     chosen_raw = F.coalesce(*[F.when(_usable(F.col(c)), F.col(c)) for c in _AMOUNT_SOURCES])
-    out = lines.withColumns({
+    out = lines.withColumn("line_digest", _line_digest()).withColumns({
         "txn_type": classify_channel(F.col("source_file")),
-        "id": resolve_id(),
+        "id": resolve_id(F.col("line_digest")),
         "has_feed_id": has_feed_id(),
         "raw_amount": chosen_raw,
     })
@@ -103,31 +108,29 @@ def accepted(resolved: DataFrame) -> DataFrame:
     return resolved.filter(~F.col("rejected"))
 
 
-def _bronze_order() -> Column:
-    """Version order of a bronze row: latest file, then greatest file name.
-
-    A digest of the row breaks exact ties between differing lines of one file,
-    so the winner is the same however the rows are partitioned or batched.
-    """
-    fields = [F.col(c) for c in BRONZE_COLUMNS if c != "processedAt"]
-    return F.struct(F.col("file_time"), F.col("source_file"), F.sha2(F.to_json(F.struct(*fields)), 256))
+def bronze_order() -> Column:
+    """Version order of bronze rows: file time, file name, then the line digest."""
+    return F.struct("file_time", "source_file", "line_digest")
 
 
 def bronze_rows(resolved: DataFrame) -> DataFrame:
-    """Accepted lines in the bronze layout (before the upsert)."""
-    return accepted(resolved).select(*BRONZE_COLUMNS)
+    """Accepted lines in the bronze layout (before the upsert), with their line digest."""
+    return accepted(resolved).select(*BRONZE_COLUMNS, "line_digest")
 
 
-def bronze_transactions(resolved: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def bronze_transactions(resolved: DataFrame, existing: DataFrame | None = None, keep_digest: bool = False) -> DataFrame:
     """Bronze ATM and UPI rows, one per ``(txn_type, id)``: the latest version wins.
 
-    ``existing`` is the current bronze table; upserting the same lines again
-    changes nothing.
+    The latest file wins, then the greatest file name; the line digest breaks
+    ties between differing lines of one file, so the winner is the same however
+    rows are partitioned or batched. ``existing`` (the current table, with
+    ``line_digest``) is upserted into; the same lines again change nothing.
     """
     updates = bronze_rows(resolved).filter(F.col("txn_type").isin(*config.STORED_CHANNELS))
     if existing is not None:
-        updates = existing.select(*BRONZE_COLUMNS).unionByName(updates)
-    return keyed_upsert(updates, ["txn_type", "id"], _bronze_order()).select(*BRONZE_COLUMNS)
+        updates = existing.select(*BRONZE_COLUMNS, "line_digest").unionByName(updates)
+    cols = [*BRONZE_COLUMNS, "line_digest"] if keep_digest else list(BRONZE_COLUMNS)
+    return keyed_upsert(updates, ["txn_type", "id"], bronze_order()).select(*cols)
 
 
 def split_by_channel(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:

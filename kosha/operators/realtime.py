@@ -55,7 +55,8 @@ def txn_event_rejects(events: DataFrame) -> DataFrame:
 
 def score_events(decoded: DataFrame, now: Column, p: config.RealtimeRules = config.RealtimeRules()) -> DataFrame:
     """Decoded events that fire at least one rule, in the alert layout plus ``event_id`` and ``published_at``."""
-    digest = F.sha2(F.concat_ws("\u0001", F.col("event_id"), F.col("published_at").cast("string")), 256)
+    # Redeliveries repeat an event exactly, so the event id alone keys its alert.
+    digest = F.sha2(F.col("event_id"), 256)
     alert_id = F.coalesce(
         F.concat(F.lit("ALERT_"), F.col("transaction_id")),
         F.concat(F.lit("ALERT_EV-"), F.substring(digest, 1, 32)),

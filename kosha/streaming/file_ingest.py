@@ -78,8 +78,7 @@ class FileIngestSinks:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        order = F.struct("file_time", "source_file", "_digest")
-        self.bronze = UpsertLog(f"{self.root}/bronze_transactions", ["txn_type", "id"], order)
+        self.bronze = UpsertLog(f"{self.root}/bronze_transactions", ["txn_type", "id"], ingest.bronze_order())
         self.alerts = UpsertLog(f"{self.root}/bronze_alerts", ["id"], F.struct("file_time", "sourceFile", "amount"))
         self.rejects = f"{self.root}/rejects"
         self.metrics = f"{self.root}/ingest_metrics"
@@ -87,9 +86,7 @@ class FileIngestSinks:
     def process(self, lines: DataFrame, batch_id: int, now: Column) -> None:
         resolved = ingest.resolve_lines(lines, now).persist()
         try:
-            bronze = ingest.bronze_transactions(resolved).withColumn(
-                "_digest", F.sha2(F.to_json(F.struct(*[c for c in BRONZE_COLUMNS if c != "processedAt"])), 256))
-            self.bronze.append(bronze, batch_id)
+            self.bronze.append(ingest.bronze_transactions(resolved, keep_digest=True), batch_id)
             self.alerts.append(ingest.batch_alerts(resolved, keep_file_time=True), batch_id)
             write_version(ingest.reject_rows(resolved), self.rejects, batch_id)
             write_version(ingest.ingest_metrics(resolved), self.metrics, batch_id)
