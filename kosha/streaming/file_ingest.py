@@ -51,7 +51,10 @@ def _relative_path(file_path: Column, root_uri: str) -> Column:
 
 def landed_lines(spark: SparkSession, landing: str, layouts: dict[str, tuple[str, ...]] = FEED_LAYOUTS,
                  max_files_per_trigger: int = 50) -> DataFrame:
-    """A stream of landed feed lines in the raw layout, from ``landing/<layout>/...``."""
+    """A stream of landed feed lines in the raw layout, from ``landing/<layout>/...``.
+
+    Every layout folder must exist (it may be empty) when the stream starts.
+    """
     parts = []
     for layout, cols in layouts.items():
         root = f"{landing.rstrip('/')}/{layout}"
