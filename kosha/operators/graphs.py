@@ -6,8 +6,8 @@ smallest label of its keys, then labels jump to their own label's label
 (pointer jumping), which roughly halves the remaining distance. Each round is
 two aggregates and three joins on high-cardinality keys; a key shared by very
 many customers costs one partial aggregate row per task. The loop's only
-driver traffic is one count per round, and each round's labels are
-checkpointed to the shared checkpoint folder to cut the growing lineage.
+driver traffic is one count per round, and each round's labels are written
+as Parquet to the shared checkpoint folder to cut the growing lineage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kosha.sources.workspace import checkpoint_root
+from kosha.sources.sinks import materialize
 
 
 def connected_groups(edges: DataFrame, node: str, key: str, max_rounds: int = 64) -> DataFrame:
@@ -25,17 +25,15 @@ def connected_groups(edges: DataFrame, node: str, key: str, max_rounds: int = 64
     smallest node of the group; ``links`` counts keys of the group used by two
     or more of its nodes.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
+    e = materialize(edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct(), "group-edges")
     labels = e.groupBy("k").agg(F.min("n").alias("kl")).join(e, "k").groupBy("n").agg(F.min("kl").alias("label"))
-    labels = labels.checkpoint()
+    labels = materialize(labels, "group-labels")
     for _ in range(max_rounds):
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         step = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("label"))
         jumped = step.join(step.select(F.col("n").alias("label"), F.col("label").alias("ll")), "label", "left") \
             .select("n", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, "group-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").filter(F.col("label") != F.col("old")) \
             .limit(1).count()
         labels = jumped

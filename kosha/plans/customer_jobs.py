@@ -101,12 +101,12 @@ def activity_with_dates(spark: SparkSession, folder: str, lake: Lake) -> DataFra
 
 def customer_monthly_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly spend and savings per customer from dated warehouse transactions."""
-    return monthly_flow(build_lake(spark, folder))
+    return monthly_flow(build_lake(spark, folder, shared=True))
 
 
 def customer_txn_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Average monthly spend and savings and the balance per customer."""
-    return c360.customer_txn_agg(monthly_flow(build_lake(spark, folder)))
+    return c360.customer_txn_agg(monthly_flow(build_lake(spark, folder, shared=True)))
 
 
 def product_agg(spark: SparkSession, folder: str, dim: DataFrame | None = None) -> DataFrame:
@@ -144,13 +144,13 @@ def customer_recent_logins(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_fraud_score(spark: SparkSession, folder: str) -> DataFrame:
     """Placeholder fraud score per customer."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     return c360.customer_fraud_score(lake.wh_fact, lake.wh_fraud)
 
 
 def customer_360_view(spark: SparkSession, folder: str) -> DataFrame:
     """One Customer 360 row per customer version, views registered for SQL."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     customers = merges.scd2_customer(read_table(spark, folder, "customer_dim"), staged_customers(spark, folder),
                                      run_time())
     products = product_agg(spark, folder)

@@ -1,13 +1,14 @@
 """Silver, gold and warehouse jobs over a lakehouse folder.
 
-Each layer is a function of the layer below, so a job returns one Catalyst
-plan from the feed scan to its table; :mod:`kosha.plans.refresh` runs the same
-functions but writes every layer to disk once and reads it back.
+Each layer is a function of the layer below. A job materialises the shared
+bronze layers once (see :class:`Lake`) and returns a lazy plan over them;
+:mod:`kosha.plans.refresh` runs the same functions but writes every layer to
+disk once and reads it back.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,44 @@ from kosha import config
 from kosha.operators import gold, ingest, silver, warehouse
 from kosha.plans.ingest_jobs import resolved_lines
 from kosha.sources.tables import ensure_utc, read_table
+from kosha.sources.sinks import materialize
 
 
-@dataclass
 class Lake:
-    """The lake's layers as lazy DataFrames."""
+    """The lake's layers over one resolved scan of the feeds.
 
-    bronze_atm: DataFrame
-    bronze_upi: DataFrame
-    bronze_alerts: DataFrame
+    A job that reads one layer once gets a single lazy plan (the ATM and UPI
+    branches each upsert only their own channel, since the channel filter is
+    pushed below the upsert). A job that reads a layer several times (the fact
+    and the date dimension built from it, Customer 360) builds a ``shared``
+    lake: bronze rows and batch alerts are then written once, on first use, as
+    Parquet in the shared checkpoint folder, later layers scan those files
+    instead of repeating the feed scan and the upsert shuffle in every branch,
+    and lineage stays short if an executor is lost.
+    """
+
+    def __init__(self, resolved: DataFrame, shared: bool = False):
+        self.resolved = resolved
+        self.shared = shared
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.shared else df
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return self._keep(ingest.bronze_transactions(self.resolved), "bronze")
+
+    @property
+    def bronze_atm(self) -> DataFrame:
+        return ingest.split_by_channel(self.bronze)[0]
+
+    @property
+    def bronze_upi(self) -> DataFrame:
+        return ingest.split_by_channel(self.bronze)[1]
+
+    @cached_property
+    def bronze_alerts(self) -> DataFrame:
+        return self._keep(ingest.batch_alerts(self.resolved), "bronze-alerts")
 
     @property
     def silver_atm(self) -> DataFrame:
@@ -59,10 +89,8 @@ class Lake:
         return warehouse.dim_date(self.fact)
 
 
-def build_lake(spark: SparkSession, folder: str, now: str = config.DEFAULT_RUN_TIME) -> Lake:
-    resolved = resolved_lines(spark, folder, now)
-    atm, upi = ingest.split_by_channel(ingest.bronze_transactions(resolved))
-    return Lake(atm, upi, ingest.batch_alerts(resolved))
+def build_lake(spark: SparkSession, folder: str, now: str = config.DEFAULT_RUN_TIME, shared: bool = False) -> Lake:
+    return Lake(resolved_lines(spark, folder, now), shared)
 
 
 def silver_atm_load(spark: SparkSession, folder: str) -> DataFrame:

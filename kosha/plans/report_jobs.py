@@ -20,7 +20,7 @@ from kosha.sources.tables import ensure_utc, read_table
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL or repeated keys in the warehouse tables whose keys the database enforces."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     customer_dim = read_table(spark, folder, "customer_dim")
     checks = [
         ("DimCustomer", warehouse.wh_dim_customer(gold.dim_customer(lake.silver_atm, lake.silver_upi)), "CustomerID"),
@@ -35,7 +35,7 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Fact references with no parent row."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     activity = read_table(spark, folder, "customer_activity")
     customers = read_table(spark, folder, "customer_dim")
     accounts = read_table(spark, folder, "account_dim")
@@ -54,7 +54,7 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values of the declared transaction fact that break its column rules."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     wide = warehouse.wh_fact_transactions_wide(lake.silver_atm, lake.silver_upi, keep=("_amount",))
     return quality.column_violations(wide)
 
@@ -139,7 +139,7 @@ def approx_top_payees(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segment_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Customer segments learned from spending, savings, channel use and logins."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     features = learning.customer_features(
         c360.customer_txn_agg(monthly_flow(lake)),
         analytics.customer_channel_mix(lake.silver_atm, lake.silver_upi),
@@ -171,7 +171,7 @@ def star_fact_activity_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_fact_transaction_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The star transaction fact with date, customer-version, account and branch keys."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     versions = star.customer_versions(customer_history(spark, folder))
     dim = merges.merge_account_changes(read_table(spark, folder, "account_dim"),
                                        merges.one_account_per_key(merges.latest_snapshot(

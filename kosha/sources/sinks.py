@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kosha.sources.workspace import is_complete, list_subfolders
+from kosha.sources.workspace import is_complete, list_subfolders, new_run_folder
 
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -70,6 +70,19 @@ def publish_json_array(df: DataFrame, path: str) -> None:
     arr.coalesce(1).write.mode("append").text(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh folder of the shared checkpoint
+    location and return a frame reading it back.
+
+    Used where several branches of a plan read the same expensive result, and
+    to cut lineage: columnar Parquet is far cheaper to write and scan than a
+    serialised RDD checkpoint of wide rows.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Versioned tables -----------------------------------------------------------------
 
 
