@@ -13,7 +13,7 @@ _FEED_TIME = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 _RAW = ("TransactionID", "TxnID", "EventID", "CustomerID", "AccountNumber", "ATMID", "PayerUPI", "PayeeUPI",
         "DeviceID", "Location", "GeoLocation", "TransactionAmount", "amount_text", "TxnAmount", "TransactionType",
         "TxnType", "Status", "TransactionTime", "TxnTimestamp", "BeneficiaryAccount", "Remarks")
-_BRONZE = ("id, txn_type, Amount, fraud_flags, processedAt, source_file, file_time, TransactionID, TxnID, EventID, "
+BRONZE_COLUMNS_SQL = ("id, txn_type, Amount, fraud_flags, processedAt, source_file, file_time, TransactionID, TxnID, EventID, "
            "CustomerID, AccountNumber, ATMID, PayerUPI, PayeeUPI, DeviceID, Location, GeoLocation, "
            "TransactionAmount, TxnAmount, TransactionType, TxnType, Status, TransactionTime, TxnTimestamp, "
            "BeneficiaryAccount, Remarks")
@@ -88,7 +88,7 @@ resolved AS (
 
 BRONZE_CTE = RESOLVED_LINES_CTE + f""",
 bronze AS (
-  SELECT {_BRONZE} FROM (
+  SELECT {BRONZE_COLUMNS_SQL} FROM (
     SELECT *, row_number() OVER (PARTITION BY txn_type, id ORDER BY file_time DESC, source_file DESC, line_digest DESC) AS rn
     FROM resolved WHERE NOT rejected AND txn_type IN ('ATM', 'UPI')) WHERE rn = 1
 ),
@@ -161,7 +161,7 @@ calendar AS (
 )"""
 
 
-def _with(cte: str, body: str) -> str:
+def with_ctes(cte: str, body: str) -> str:
     return "WITH " + cte.strip() + "\n" + body.strip()
 
 
@@ -177,27 +177,27 @@ FROM e WHERE is_obj AND coalesce(CASE WHEN json_extract_string(body, '$.url') <>
                                  CASE WHEN json_extract_string(body, '$.data.url') <> '' THEN 1 END) IS NOT NULL
 """
 
-INGEST_MESSAGE_DECODE_SQL = _with(RESOLVED_LINES_CTE, "SELECT message_id, enqueued_at, blob_url, container, blob_name FROM decoded")
+INGEST_MESSAGE_DECODE_SQL = with_ctes(RESOLVED_LINES_CTE, "SELECT message_id, enqueued_at, blob_url, container, blob_name FROM decoded")
 
-QUEUE_FILE_INGEST_SQL = _with(BRONZE_CTE, f"SELECT {_BRONZE} FROM bronze")
+QUEUE_FILE_INGEST_SQL = with_ctes(BRONZE_CTE, f"SELECT {BRONZE_COLUMNS_SQL} FROM bronze")
 
-BATCH_ALERT_DOCUMENTS_SQL = _with(BRONZE_CTE, "SELECT * FROM alerts")
+BATCH_ALERT_DOCUMENTS_SQL = with_ctes(BRONZE_CTE, "SELECT * FROM alerts")
 
-UNROUTED_FEED_ROWS_SQL = _with(RESOLVED_LINES_CTE, """
+UNROUTED_FEED_ROWS_SQL = with_ctes(RESOLVED_LINES_CTE, """
 SELECT id, txn_type, Amount, fraud_flags, source_file, file_time FROM resolved
 WHERE NOT rejected AND txn_type NOT IN ('ATM', 'UPI')""")
 
-INGEST_REJECT_ROWS_SQL = _with(RESOLVED_LINES_CTE, """
+INGEST_REJECT_ROWS_SQL = with_ctes(RESOLVED_LINES_CTE, """
 SELECT source_file, file_time, txn_type, raw_amount, 'bad_amount' AS reason FROM resolved WHERE rejected""")
 
-INGEST_METRICS_SQL = _with(RESOLVED_LINES_CTE, """
+INGEST_METRICS_SQL = with_ctes(RESOLVED_LINES_CTE, """
 SELECT source_file, min(txn_type) AS channel, count(*) AS records,
        count(*) FILTER (WHERE NOT rejected AND txn_type IN ('ATM', 'UPI')) AS stored,
        count(*) FILTER (WHERE rejected) AS rejected,
        CAST(coalesce(sum(CASE WHEN NOT rejected THEN len(fraud_flags) END), 0) AS BIGINT) AS alerts
 FROM resolved GROUP BY source_file""")
 
-DUPLICATE_TRANSACTION_VERSIONS_SQL = _with(RESOLVED_LINES_CTE, f"""
+DUPLICATE_TRANSACTION_VERSIONS_SQL = with_ctes(RESOLVED_LINES_CTE, f"""
 SELECT txn_type, id, count(DISTINCT ({", ".join(_RAW)})) AS versions, count(DISTINCT source_file) AS files,
        min(file_time) AS first_file_time, max(file_time) AS last_file_time
 FROM resolved WHERE NOT rejected AND txn_type IN ('ATM', 'UPI') AND has_feed_id
@@ -215,23 +215,23 @@ SELECT channel, landing_date, count(*) AS lines, count(t) AS parsed_lines, count
        max(h) AS max_late_hours
 FROM lag GROUP BY channel, landing_date"""
 
-SILVER_ATM_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM silver_atm")
-SILVER_UPI_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM silver_upi")
-SILVER_ALERTS_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM silver_alerts")
-GOLD_FACT_TRANSACTIONS_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM fact")
-GOLD_FACT_FRAUD_ALERTS_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM silver_alerts")
-GOLD_FRAUD_DETECTION_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM fraud")
-GOLD_DIM_CUSTOMER_LOAD_SQL = _with(SILVER_CTE, """
+SILVER_ATM_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM silver_atm")
+SILVER_UPI_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM silver_upi")
+SILVER_ALERTS_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM silver_alerts")
+GOLD_FACT_TRANSACTIONS_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM fact")
+GOLD_FACT_FRAUD_ALERTS_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM silver_alerts")
+GOLD_FRAUD_DETECTION_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM fraud")
+GOLD_DIM_CUSTOMER_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT customer_id, customer_id AS customer_name FROM (
   SELECT customer_id FROM silver_atm UNION ALL SELECT customer_id FROM silver_upi)""")
-GOLD_DIM_ACCOUNT_LOAD_SQL = _with(SILVER_CTE, """
+GOLD_DIM_ACCOUNT_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT account_number, CAST(NULL AS VARCHAR) AS account_type, CAST(NULL AS INTEGER) AS is_active, customer_id,
        'Savings' AS AccountType, 'Active' AS Status
 FROM (SELECT account_number, customer_id FROM silver_atm UNION ALL SELECT account_number, customer_id FROM silver_upi)""")
-GOLD_DIM_TIMESTAMP_LOAD_SQL = _with(SILVER_CTE, """
+GOLD_DIM_TIMESTAMP_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT txn_timestamp AS date, CAST(year(txn_timestamp) AS INTEGER) AS year, CAST(month(txn_timestamp) AS INTEGER) AS month,
        CAST(day(txn_timestamp) AS INTEGER) AS day, dayname(txn_timestamp) AS day_of_week FROM fact""")
-SURROGATE_KEY_ASSIGNMENT_SQL = _with(SILVER_CTE, """,
+SURROGATE_KEY_ASSIGNMENT_SQL = with_ctes(SILVER_CTE, """,
 existing AS (SELECT DISTINCT CustomerID AS customer_id FROM customer_dim WHERE CustomerID IS NOT NULL),
 new_ids AS (
   SELECT DISTINCT customer_id FROM (SELECT customer_id FROM silver_atm UNION ALL SELECT customer_id FROM silver_upi)
@@ -240,27 +240,27 @@ new_ids AS (
 SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key, false AS is_new FROM existing
 UNION ALL
 SELECT customer_id, (SELECT count(*) FROM existing) + row_number() OVER (ORDER BY customer_id), true FROM new_ids""")
-WH_DIM_DATE_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM wh_dim_date")
-WH_DIM_CUSTOMER_LOAD_SQL = _with(SILVER_CTE, """
+WH_DIM_DATE_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM wh_dim_date")
+WH_DIM_CUSTOMER_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT customer_id AS CustomerID, customer_id AS customer_name FROM (
   SELECT customer_id FROM silver_atm UNION ALL SELECT customer_id FROM silver_upi)""")
-WH_DIM_ACCOUNT_LOAD_SQL = _with(SILVER_CTE, """
+WH_DIM_ACCOUNT_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT account_number AS AccountNumber, 'Savings' AS AccountType, 1 AS is_active FROM (
   SELECT account_number FROM silver_atm UNION ALL SELECT account_number FROM silver_upi)""")
-WH_FACT_TRANSACTIONS_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM wh_fact")
-WH_FACT_FRAUD_LOAD_SQL = _with(SILVER_CTE, "SELECT * FROM wh_fraud")
-WH_STG_ACCOUNT_LOAD_SQL = _with(SILVER_CTE, """
+WH_FACT_TRANSACTIONS_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM wh_fact")
+WH_FACT_FRAUD_LOAD_SQL = with_ctes(SILVER_CTE, "SELECT * FROM wh_fraud")
+WH_STG_ACCOUNT_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT account_number AS AccountNumber, customer_id AS CustomerID, 'Active' AS Status, 'Savings' AS AccountType
 FROM (SELECT account_number, customer_id FROM silver_atm UNION ALL SELECT account_number, customer_id FROM silver_upi)""")
-WH_STG_CUSTOMER_LOAD_SQL = _with(SILVER_CTE, """
+WH_STG_CUSTOMER_LOAD_SQL = with_ctes(SILVER_CTE, """
 SELECT DISTINCT customer_id AS CustomerID, customer_id AS FullName FROM (
   SELECT customer_id FROM silver_atm UNION ALL SELECT customer_id FROM silver_upi)""")
-DIM_CALENDAR_SQL = _with(SILVER_CTE, """
+DIM_CALENDAR_SQL = with_ctes(SILVER_CTE, """
 SELECT DateKey, FullDate, CAST(day(FullDate) AS TINYINT) AS DayNumber, dayname(FullDate) AS DayName,
        CAST(month(FullDate) AS TINYINT) AS MonthNumber, monthname(FullDate) AS MonthName,
        CAST(quarter(FullDate) AS TINYINT) AS QuarterNumber, CAST(year(FullDate) AS SMALLINT) AS YearNumber
 FROM calendar""")
-WH_FACT_ALERTS_SQL = _with(SILVER_CTE, """
+WH_FACT_ALERTS_SQL = with_ctes(SILVER_CTE, """
 SELECT row_number() OVER (ORDER BY alert_id) AS FraudKey, alert_id AS AlertID, alert_type AS AlertType, txn_id AS TxnID,
        txn_type AS TxnType, TRY_CAST(amount AS DECIMAL(18,2)) AS Amount, source_file AS SourceFile,
        CAST(year(alert_time) * 10000 + month(alert_time) * 100 + day(alert_time) AS INTEGER) AS AlertDateKey,
@@ -285,14 +285,14 @@ fraud_agg AS (
   FROM wh_fraud r JOIN wh_fact t ON r.TransactionID = t.TransactionID GROUP BY t.CustomerID
 )"""
 
-CUSTOMER_MONTHLY_FLOW_SQL = _with(MONTHLY_CTE, "SELECT * FROM monthly")
-CUSTOMER_TXN_AGG_SQL = _with(MONTHLY_CTE, """
+CUSTOMER_MONTHLY_FLOW_SQL = with_ctes(MONTHLY_CTE, "SELECT * FROM monthly")
+CUSTOMER_TXN_AGG_SQL = with_ctes(MONTHLY_CTE, """
 SELECT CustomerID, CAST(sum(MonthlySpend) AS DOUBLE) / count(*) AS AvgMonthlySpend,
        CAST(sum(MonthlySavings) AS DOUBLE) / count(*) AS AvgMonthlySavings,
        CAST(sum(MonthlySavings - MonthlySpend) AS DECIMAL(38,2)) AS TotalCurrentBalance
 FROM monthly GROUP BY CustomerID""")
-CUSTOMER_FRAUD_AGG_SQL = _with(MONTHLY_CTE, "SELECT * FROM fraud_agg")
-CUSTOMER_FRAUD_SCORE_SQL = _with(SILVER_CTE, """,
+CUSTOMER_FRAUD_AGG_SQL = with_ctes(MONTHLY_CTE, "SELECT * FROM fraud_agg")
+CUSTOMER_FRAUD_SCORE_SQL = with_ctes(SILVER_CTE, """,
 pairs AS (SELECT DISTINCT CustomerID, TransactionID FROM wh_fact WHERE TransactionID IS NOT NULL),
 alerted AS (SELECT DISTINCT TransactionID FROM wh_fraud WHERE TransactionID IS NOT NULL),
 scores AS (
@@ -301,14 +301,14 @@ scores AS (
 )
 SELECT c.CustomerID, s.FraudScore FROM (SELECT DISTINCT CustomerID FROM wh_fact) c
 LEFT JOIN scores s ON c.CustomerID IS NOT DISTINCT FROM s.CustomerID""")
-TOP_FRAUD_CUSTOMERS_SQL = _with(MONTHLY_CTE, """
+TOP_FRAUD_CUSTOMERS_SQL = with_ctes(MONTHLY_CTE, """
 SELECT CAST(row_number() OVER (ORDER BY TotalFraudAmount DESC, CustomerID) AS INTEGER) AS rank_no, CustomerID,
        TotalFraudAmount, TotalFraudCases
 FROM fraud_agg WHERE CustomerID IS NOT NULL ORDER BY TotalFraudAmount DESC, CustomerID LIMIT 20""")
-ORPHAN_ALERTS_SQL = _with(SILVER_CTE, """
+ORPHAN_ALERTS_SQL = with_ctes(SILVER_CTE, """
 SELECT txn_id, fraud_date, fraud_count, total_fraud_amount FROM fraud
 WHERE txn_id IS NULL OR txn_id NOT IN (SELECT transaction_id FROM fact WHERE transaction_id IS NOT NULL)""")
-RULE_THRESHOLD_SWEEP_SQL = _with(BRONZE_CTE, """
+RULE_THRESHOLD_SWEEP_SQL = with_ctes(BRONZE_CTE, """
 SELECT CAST(h AS DOUBLE) AS high_threshold, CAST(a AS DOUBLE) AS atm_threshold,
        count(*) FILTER (WHERE Amount > h) AS high_value,
        count(*) FILTER (WHERE txn_type = 'ATM' AND Amount > a) AS large_atm,
@@ -317,26 +317,26 @@ SELECT CAST(h AS DOUBLE) AS high_threshold, CAST(a AS DOUBLE) AS atm_threshold,
          + count(*) FILTER (WHERE txn_type = 'UPI' AND Amount > h) AS alerts
 FROM bronze, (SELECT unnest([25000, 50000, 75000, 100000]) AS h), (SELECT unnest([10000, 20000, 30000]) AS a)
 GROUP BY h, a""")
-FRAUD_RULE_DAILY_SUMMARY_SQL = _with(BRONZE_CTE, """,
+FRAUD_RULE_DAILY_SUMMARY_SQL = with_ctes(BRONZE_CTE, """,
 landed AS (SELECT source_file, max(file_time) AS file_time FROM resolved GROUP BY source_file)
 SELECT CAST(l.file_time AS DATE) AS landing_date, a.alertType AS alert_type, a.txnType AS txn_type, count(*) AS alerts,
        CAST(sum(TRY_CAST(a.amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_amount
 FROM alerts a LEFT JOIN landed l ON a.sourceFile = l.source_file
 GROUP BY CAST(l.file_time AS DATE), a.alertType, a.txnType""")
-CUSTOMER_CHANNEL_MIX_SQL = _with(SILVER_CTE, """,
+CUSTOMER_CHANNEL_MIX_SQL = with_ctes(SILVER_CTE, """,
 r AS (SELECT customer_id, 'ATM' AS ch, amount FROM silver_atm UNION ALL SELECT customer_id, 'UPI', amount FROM silver_upi)
 SELECT customer_id, count(*) FILTER (WHERE ch = 'ATM') AS atm_txns, count(*) FILTER (WHERE ch = 'UPI') AS upi_txns,
        CAST(coalesce(sum(CASE WHEN ch = 'ATM' THEN TRY_CAST(amount AS DECIMAL(18,2)) END), 0) AS DECIMAL(28,2)) AS atm_amount,
        CAST(coalesce(sum(CASE WHEN ch = 'UPI' THEN TRY_CAST(amount AS DECIMAL(18,2)) END), 0) AS DECIMAL(28,2)) AS upi_amount,
        count(*) FILTER (WHERE ch = 'UPI') / count(*) AS upi_share
 FROM r WHERE customer_id IS NOT NULL GROUP BY customer_id""")
-ATM_DAILY_WITHDRAWALS_SQL = _with(SILVER_CTE, """
+ATM_DAILY_WITHDRAWALS_SQL = with_ctes(SILVER_CTE, """
 SELECT atm_id, CAST(txn_timestamp AS DATE) AS txn_date, count(*) AS withdrawals,
        CAST(sum(TRY_CAST(amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_amount, max(amount) AS max_amount
 FROM silver_atm
 WHERE atm_id IS NOT NULL AND txn_timestamp IS NOT NULL AND upper(trim(txn_type)) = 'WITHDRAWAL' AND upper(trim(status)) = 'SUCCESS'
 GROUP BY atm_id, CAST(txn_timestamp AS DATE)""")
-ALERT_ROLLUP_BY_CHANNEL_TYPE_SQL = _with(SILVER_CTE, """
+ALERT_ROLLUP_BY_CHANNEL_TYPE_SQL = with_ctes(SILVER_CTE, """
 SELECT 'type' AS level, txn_type, alert_type, count(*) AS alerts,
        CAST(sum(TRY_CAST(amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_amount FROM silver_alerts GROUP BY txn_type, alert_type
 UNION ALL
@@ -472,7 +472,7 @@ SELECT CustomerID, min(t) AS session_start, max(t) AS session_end, count(*) AS e
        CAST(count(*) FILTER (WHERE is_login) AS BIGINT) AS logins, CAST(count(*) FILTER (WHERE is_failed) AS BIGINT) AS failed_logins
 FROM s GROUP BY CustomerID, session_no"""
 
-CUSTOMER_EVENT_TIMELINE_SQL = _with(SILVER_CTE, """,
+CUSTOMER_EVENT_TIMELINE_SQL = with_ctes(SILVER_CTE, """,
 ev AS (
   SELECT customer_id AS CustomerID, txn_timestamp AS event_time, 'ATM' AS kind, transaction_id AS event_ref, amount, txn_type AS detail FROM silver_atm
   UNION ALL
@@ -484,6 +484,80 @@ SELECT CustomerID, row_number() OVER (PARTITION BY CustomerID ORDER BY event_tim
        event_time, kind, event_ref, amount, detail
 FROM ev WHERE CustomerID IS NOT NULL AND event_time IS NOT NULL""")
 
+# Real-time events ---------------------------------------------------------------------
+
+_EVENT_ISO = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$'"
+_EVENT_COMPACT = r"'^[0-9]{8}T[0-9]{6}$'"
+
+DECODED_EVENTS_CTE = f"""
+ev AS (
+  SELECT event_id, CAST(published_at AS TIMESTAMP) AS published_at, body,
+         regexp_replace(json_extract_string(body, '$.txn_timestamp'), '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS bare
+  FROM txn_events WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+decoded AS (
+  SELECT event_id, published_at,
+         json_extract_string(body, '$.transaction_id') AS transaction_id,
+         json_extract_string(body, '$.customer_id') AS customer_id,
+         coalesce(TRY_CAST(json_extract_string(body, '$.amount') AS DOUBLE), 0.0) AS amount,
+         json_extract_string(body, '$.location') AS location,
+         json_extract_string(body, '$.device_id') AS device_id,
+         coalesce(CASE WHEN regexp_matches(bare, {_EVENT_ISO}) THEN TRY_CAST(replace(bare, 'T', ' ') AS TIMESTAMP) END,
+                  CASE WHEN regexp_matches(bare, {_EVENT_COMPACT}) THEN try_strptime(bare, '%Y%m%dT%H%M%S') END,
+                  TIMESTAMP '2025-07-02 01:00:00') AS txn_time
+  FROM ev
+),
+scored AS (
+  SELECT *, coalesce('ALERT_' || transaction_id, 'ALERT_EV-' || substr(sha256(event_id), 1, 32)) AS id,
+         list_filter([
+           CASE WHEN hour(txn_time) < 6 OR hour(txn_time) > 22 THEN 'Odd login/txn time' END,
+           CASE WHEN amount >= 100000 THEN 'Very high amount' END,
+           CASE WHEN coalesce(location IN ('HYDERABAD', 'VIJAYAWADA'), false) THEN NULL ELSE 'Unusual location' END
+         ], lambda x: x IS NOT NULL) AS rules
+  FROM decoded
+),
+firing AS (SELECT * FROM scored WHERE len(rules) > 0)"""
+
+TXN_EVENT_DECODE_SQL = with_ctes(DECODED_EVENTS_CTE, "SELECT * FROM decoded")
+
+REALTIME_FRAUD_ALERTS_SQL = with_ctes(DECODED_EVENTS_CTE, """
+SELECT id, transaction_id AS txn_id, customer_id, amount, location, device_id, TIMESTAMP '2025-07-02 01:00:00' AS alert_time,
+       rules, CASE WHEN amount >= 100000 THEN 'HIGH' ELSE 'MEDIUM' END AS severity, 'RealTimeEngine' AS source
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY published_at DESC, event_id DESC) AS rn FROM firing)
+WHERE rn = 1""")
+
+FRAUD_NOTIFICATION_MESSAGES_SQL = with_ctes(DECODED_EVENTS_CTE, """
+SELECT id AS alert_id, customer_id, amount, location, rules FROM firing""")
+
+# Accounts and activity ------------------------------------------------------------------
+
+CUSTOMER_PRODUCT_AGG_SQL = "WITH " + _LATEST_ACCOUNTS.strip() + """,
+dim AS (WITH """ + ACCOUNT_SYNC_MERGE_SQL[len("WITH "):].replace(_LATEST_ACCOUNTS.strip() + ",", "", 1) + """),
+staging AS (SELECT DISTINCT AccountNumber, CustomerID, Status, AccountType FROM latest_acc WHERE AccountNumber IS NOT NULL)
+SELECT s.CustomerID, count(*) AS TotalAccounts,
+       count(*) FILTER (WHERE upper(rtrim(d.AccountType)) = 'SAVINGS') AS SavingsAccountsCount,
+       count(*) FILTER (WHERE upper(rtrim(d.AccountType)) = 'LOAN') AS LoanAccountsCount
+FROM dim d JOIN staging s ON d.AccountNumber = s.AccountNumber WHERE d.is_active = 1
+GROUP BY s.CustomerID"""
+
+ACTIVITY_CTE = SILVER_CTE + """,
+act AS (
+  SELECT a.CustomerID, upper(rtrim(a.ActivityType)) AS t, c.FullDate
+  FROM customer_activity a LEFT JOIN calendar c ON a.ActivityDateKey = c.DateKey
+)"""
+
+CUSTOMER_ACTIVITY_AGG_SQL = with_ctes(ACTIVITY_CTE, """
+SELECT CustomerID, max(FullDate) AS LastLoginDate, count(*) AS TotalActivityCount,
+       count(*) FILTER (WHERE t = 'LOGIN') AS TotalLogins, count(*) FILTER (WHERE t = 'FAILED_LOGIN') AS FailedLoginAttempts
+FROM act GROUP BY CustomerID""")
+
+CUSTOMER_RECENT_LOGINS_SQL = with_ctes(ACTIVITY_CTE, """
+SELECT CustomerID, max(FullDate) AS LastLoginDate,
+       count(*) FILTER (WHERE t = 'LOGIN' AND FullDate > DATE '2025-06-30' - INTERVAL 30 DAY AND FullDate <= DATE '2025-06-30')
+         AS LoginCountLast30Days
+FROM act GROUP BY CustomerID""")
+
+
 ORACLES: dict[str, str] = {
     "blob_event_router": BLOB_EVENT_ROUTER_SQL,
     "ingest_message_decode": INGEST_MESSAGE_DECODE_SQL,
@@ -534,4 +608,10 @@ ORACLES: dict[str, str] = {
     "conform_activity_fact": CONFORM_ACTIVITY_FACT_SQL,
     "activity_sessions": ACTIVITY_SESSIONS_SQL,
     "customer_event_timeline": CUSTOMER_EVENT_TIMELINE_SQL,
+    "txn_event_decode": TXN_EVENT_DECODE_SQL,
+    "realtime_fraud_alerts": REALTIME_FRAUD_ALERTS_SQL,
+    "fraud_notification_messages": FRAUD_NOTIFICATION_MESSAGES_SQL,
+    "customer_product_agg": CUSTOMER_PRODUCT_AGG_SQL,
+    "customer_activity_agg": CUSTOMER_ACTIVITY_AGG_SQL,
+    "customer_recent_logins": CUSTOMER_RECENT_LOGINS_SQL,
 }
