@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from kosha.plans import (customer_jobs, fraud_jobs, ingest_jobs, lake_jobs, reference_sql, report_jobs)
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_root, duck
 
 JOBS = {}
 for module in (ingest_jobs, lake_jobs, fraud_jobs, customer_jobs, report_jobs):
@@ -15,8 +17,10 @@ for module in (ingest_jobs, lake_jobs, fraud_jobs, customer_jobs, report_jobs):
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    job = JOBS[name]
-    df = job(spark, sf001)
-    rows = duck(sf001).execute(reference_sql.ORACLES[name]).fetchall()
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, folder_name, name):
+    # "odd" is a small copy of the tables with NULLs, repeated rows and repeated keys.
+    folder = os.path.join(data_root(), folder_name)
+    df = JOBS[name](spark, folder)
+    rows = duck(folder).execute(reference_sql.ORACLES[name]).fetchall()
     assert_same_rows(df, rows)
