@@ -32,10 +32,12 @@ def _feed_id(c: str) -> str:
 _DIGEST = "sha256(concat_ws(chr(1), " + ", ".join(
     f"coalesce({c}, chr(2))" for c in ("source_file",) + _RAW) + "))"
 
+
 def _feed_time_utc(c: str) -> str:
     """A feed time as a UTC timestamp, NULL unless it has an accepted form."""
     return f"CASE WHEN regexp_matches({c}, {_FEED_TIME}) THEN CAST(TRY_CAST({c} AS TIMESTAMPTZ) AS TIMESTAMP) END"
 
+
 # Lines of the queued files resolved to channel, id, amount and batch flags.
 RESOLVED_LINES_CTE = f"""
 feed AS (

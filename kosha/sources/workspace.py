@@ -12,14 +12,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for work tables: ``spark.checkpoint.dir`` when the
+    session names one, else ``<warehouse>/_checkpoints``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
