@@ -11,71 +11,18 @@ No watermark: late files are processed like any other.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from kosha import config
 from kosha.operators import ingest
 from kosha.operators.ingest import ALERT_COLUMNS, BRONZE_COLUMNS
 from kosha.sources.sinks import write_version
-from kosha.sources.tables import conform_feed, ensure_utc
+from kosha.sources.landing import FEED_LAYOUTS, landed_lines
+from kosha.sources.tables import ensure_utc
 from kosha.streaming.upsert_log import UpsertLog
 
-# Header layouts of the landed feeds (column names as the CSV headers carry them).
-FEED_LAYOUTS = {
-    "atm": ("TransactionID", "CustomerID", "AccountNumber", "ATMID", "TransactionAmount", "TransactionType",
-            "Status", "Location", "TransactionTime"),
-    "upi": ("TxnID", "EventID", "CustomerID", "AccountNumber", "PayerUPI", "PayeeUPI", "DeviceID", "GeoLocation",
-            "Amount", "TxnType", "Status", "TxnTimestamp"),
-    "other": ("TransactionID", "TxnID", "EventID", "CustomerID", "AccountNumber", "BeneficiaryAccount",
-              "TransactionAmount", "Amount", "TxnAmount", "TxnType", "Status", "TxnTimestamp", "Remarks"),
-}
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toString()).rstrip("/")
-
-
-def _relative_path(file_path: Column, root_uri: str) -> Column:
-    rel = F.substring(file_path, len(root_uri) + 2, 1 << 20)
-    # Paths arrive percent-encoded; a literal '+' must survive the decoding.
-    return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
-
-
-def landed_lines(spark: SparkSession, landing: str, layouts: dict[str, tuple[str, ...]] = FEED_LAYOUTS,
-                 max_files_per_trigger: int = 50) -> DataFrame:
-    """A stream of landed feed lines in the raw layout, from ``landing/<layout>/...``.
-
-    Every layout folder must exist (it may be empty) when the stream starts.
-    """
-    parts = []
-    for layout, cols in layouts.items():
-        root = f"{landing.rstrip('/')}/{layout}"
-        schema = StructType([StructField(c, StringType()) for c in cols])
-        s = (
-            spark.readStream.schema(schema)
-            .option("header", True).option("enforceSchema", False).option("escape", '"')
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            # Files land late (re-sent or delayed feeds); never age them out.
-            .option("maxFileAge", "36500d")
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-            .csv(root)
-        )
-        s = s.withColumns({
-            "source_file": _relative_path(F.col("_metadata.file_path"), _qualified(spark, root)),
-            "file_time": F.col("_metadata.file_modification_time"),
-        })
-        parts.append(conform_feed(s))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 class FileIngestSinks:
     """Bronze tables written by the file-ingest stream under ``root``."""
 

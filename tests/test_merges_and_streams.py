@@ -11,7 +11,7 @@ import time
 from pyspark.sql import functions as F
 
 from kosha.operators import ingest, merges
-from kosha.sources.tables import conform_feed
+from kosha.sources.landing import csv_txn_scan
 from kosha.streaming import file_ingest
 
 
@@ -108,12 +108,7 @@ def test_file_stream_restart_and_redelivery_equal_batch(spark):
     state = file_ingest.FileIngestSinks(sinks_root).bronze_state(spark)
 
     # The batch path reads the same files without a stream.
-    batch_lines = spark.read.option("header", True).option("recursiveFileLookup", "true").csv(f"{landing}/atm")
-    batch_lines = batch_lines.withColumns({
-        "source_file": F.regexp_extract(F.col("_metadata.file_path"), r"/atm/(.*)$", 1),
-        "file_time": F.col("_metadata.file_modification_time"),
-    })
-    batch = ingest.bronze_transactions(ingest.resolve_lines(conform_feed(batch_lines), _now()))
+    batch = ingest.bronze_transactions(ingest.resolve_lines(csv_txn_scan(spark, landing), _now()))
     got = sorted(map(tuple, state.collect()), key=repr)
     want = sorted(map(tuple, batch.collect()), key=repr)
     assert got == want
