@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kosha import config
 from kosha.operators import ingest, notifications
+from kosha.sources.sinks import publish_json_messages
 from kosha.sources.tables import ensure_utc, feed_lines, read_table
 
 
@@ -36,6 +37,21 @@ def blob_event_router(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.extract_blob_url(read_table(spark, folder, "file_events"))
 
 
+def publish_blob_events(spark: SparkSession, folder: str, queue: str) -> DataFrame:
+    """Route blob-created events: append one ``{"blob_url": ...}`` message per usable event to ``queue``."""
+    routed = blob_event_router(spark, folder)
+    publish_json_messages(notifications.blob_event_messages(routed), queue)
+    return routed
+
+
+def quarantine_ingest_messages(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
+    """Decode queue messages and append the undecodable ones, with a reason, to ``rejects``."""
+    ensure_utc(spark)
+    notifications.ingest_message_rejects(read_table(spark, folder, "ingest_messages")).write.mode("append") \
+        .parquet(rejects)
+    return decoded_messages(spark, folder)
+
+
 def ingest_message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Queue messages decoded into blob URL, container and blob name."""
     ensure_utc(spark)

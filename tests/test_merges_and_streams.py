@@ -118,3 +118,17 @@ def test_file_stream_restart_and_redelivery_equal_batch(spark):
     assert state.filter("id = 'T2'").count() == 0
     alerts = file_ingest.FileIngestSinks(sinks_root).alert_state(spark)
     assert {r["id"] for r in alerts.collect()} == {"T1_Large ATM withdrawal"}
+
+
+def test_blob_events_publish_messages_and_bad_messages_are_quarantined(spark, sf001):
+    from kosha.plans import ingest_jobs
+    work = tempfile.mkdtemp(prefix="kosha-queue-test-", dir="/tmp")
+    routed = ingest_jobs.publish_blob_events(spark, sf001, f"{work}/queue")
+    messages = spark.read.text(f"{work}/queue")
+    assert messages.count() == routed.count()
+    assert messages.filter(~F.col("value").startswith('{"blob_url":"')).count() == 0
+    decoded = ingest_jobs.quarantine_ingest_messages(spark, sf001, f"{work}/rejects")
+    rejects = spark.read.parquet(f"{work}/rejects")
+    total = spark.read.parquet(f"{sf001}/ingest_messages.parquet").count()
+    assert decoded.count() + rejects.count() == total
+    assert set(r["reason"] for r in rejects.collect()) <= {"malformed_json", "missing_blob_url", "empty_blob_url"}
