@@ -62,11 +62,19 @@ def has_feed_id() -> Column:
     return F.coalesce(*[F.when(~F.col(c).isin("", "0"), F.lit(True)) for c in config.ID_COLUMNS], F.lit(False))
 
 
-def _usable(text: Column) -> Column:
-    """A candidate amount is used unless blank or a plain decimal equal to zero."""
-    t = trim_spaces(text)
-    is_zero = t.rlike(PLAIN_DECIMAL) & (t.try_cast("double") == 0)
-    return t.isNotNull() & (t != "") & ~is_zero
+def _amount_candidates() -> list[tuple[Column, Column, Column]]:
+    """Per candidate column: (usable, is plain decimal, text as written).
+
+    A candidate is used unless its trimmed text is blank or a plain decimal
+    equal to zero.
+    """
+    out = []
+    for c in _AMOUNT_SOURCES:
+        t = trim_spaces(F.col(c))
+        plain = t.rlike(PLAIN_DECIMAL)
+        usable = t.isNotNull() & (t != "") & ~(plain & (t.try_cast("double") == 0))
+        out.append((usable, plain, F.col(c)))
+    return out
 
 
 def resolve_lines(lines: DataFrame, now: Column, rules: config.BatchRules = config.BatchRules()) -> DataFrame:
@@ -77,17 +85,17 @@ def resolve_lines(lines: DataFrame, now: Column, rules: config.BatchRules = conf
     rejected (``raw_amount`` keeps the text as written) and raises nothing.
     No candidate gives 0.
     """
-    chosen_raw = F.coalesce(*[F.when(_usable(F.col(c)), F.col(c)) for c in _AMOUNT_SOURCES])
+    cands = _amount_candidates()
     out = lines.withColumn("line_digest", _line_digest()).withColumns({
         "txn_type": classify_channel(F.col("source_file")),
         "id": resolve_id(F.col("line_digest")),
         "has_feed_id": has_feed_id(),
-        "raw_amount": chosen_raw,
+        "raw_amount": F.coalesce(*[F.when(u, raw) for u, _, raw in cands]),
+        "rejected": F.coalesce(*[F.when(u, ~p) for u, p, _ in cands], F.lit(False)),
     })
-    chosen = trim_spaces(F.col("raw_amount"))
-    rejected = F.col("raw_amount").isNotNull() & ~chosen.rlike(PLAIN_DECIMAL)
-    amount = F.when(F.col("raw_amount").isNull(), F.lit(0.0)).otherwise(chosen.try_cast("double"))
-    out = out.withColumns({"rejected": rejected, "Amount": F.when(~rejected, amount)})
+    amount = F.when(F.col("raw_amount").isNull(), F.lit(0.0)).otherwise(
+        trim_spaces(F.col("raw_amount")).try_cast("double"))
+    out = out.withColumn("Amount", F.when(~F.col("rejected"), amount))
     return out.withColumns({
         "fraud_flags": F.when(~F.col("rejected"), batch_flags(F.col("txn_type"), F.col("Amount"), rules)),
         "processedAt": now.cast("timestamp"),
