@@ -132,3 +132,24 @@ def test_blob_events_publish_messages_and_bad_messages_are_quarantined(spark, sf
     total = spark.read.parquet(f"{sf001}/ingest_messages.parquet").count()
     assert decoded.count() + rejects.count() == total
     assert set(r["reason"] for r in rejects.collect()) <= {"malformed_json", "missing_blob_url", "empty_blob_url"}
+
+
+def test_landed_file_names_keep_spaces_and_plus_signs(spark):
+    work = tempfile.mkdtemp(prefix="kosha-landing-test-", dir="/tmp")
+    landing = f"{work}/landing"
+    for layout in file_ingest.FEED_LAYOUTS:
+        os.makedirs(f"{landing}/{layout}", exist_ok=True)
+    header = file_ingest.FEED_LAYOUTS["upi"]
+    row = ["9", "E9", "C1", "0001", "a@x", "b@y", "D1", "PUNE", "10", "UPI", "SUCCESS", "2025-04-03T10:00:00"]
+    _write_csv(f"{landing}/upi/incoming/2025/04/03/UPI txn+extra_1.csv", header, [row], dt.datetime(2025, 4, 4, 5, 0))
+    lines = csv_txn_scan(spark, landing).collect()
+    assert [r["source_file"] for r in lines] == ["incoming/2025/04/03/UPI txn+extra_1.csv"]
+    assert lines[0]["file_time"] == dt.datetime(2025, 4, 4, 5, 0)
+    assert lines[0]["amount_text"] == "10"
+
+
+def test_first_rows_is_ordered_and_bounded(spark):
+    from kosha.operators.analytics import first_rows
+    df = spark.createDataFrame([(i % 7, i) for i in range(50)], "g int, v int")
+    got = [tuple(r) for r in first_rows(df, 5, ["g", "v"]).collect()]
+    assert got == [(0, 0), (0, 7), (0, 14), (0, 21), (0, 28)]
