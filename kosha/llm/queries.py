@@ -2,12 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kosha.llm.mixing import mix_sources
+from kosha.llm.personal_data import KINDS, find_personal_data
+from kosha.llm.secrets import RULES, scan_history
 from kosha.llm.similar_texts import similar_text_components
+from kosha.llm.spans import joined_spans
 from kosha.sources.tables import read_table
+from kosha.sources.workspace import new_run_folder
+
+BASE_SECRETS = ("assign", "access", "hex")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among the near duplicates it is linked with."""
     return similar_text_components(read_table(spark, folder, "documents"))
+
+
+def _counts(kinds: Sequence[str], spans: str) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return [count(k) for k in kinds]
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, from a first scan into a fresh ledger.
+
+    ``base_sha256`` digests the spans of the three base rules, to compare scans without showing secrets' places.
+    """
+    found = scan_history(read_table(spark, folder, "documents"), new_run_folder(spark, "secret-ledger"), "doc_id")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_SECRETS))
+    return found.select("doc_id", *_counts(BASE_SECRETS, "spans"), F.sha2(joined_spans(base), 256).alias("base_sha256"),
+                        joined_spans(F.col("spans")).alias("spans"),
+                        *_counts([r.name for r in RULES if r.name not in BASE_SECRETS], "spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document; ``base_sha256`` digests the spans that fixed patterns find."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    return found.select("doc_id", *_counts([k.name for k in KINDS], "base"),
+                        F.sha2(joined_spans(F.col("base")), 256).alias("base_sha256"),
+                        joined_spans(F.col("spans")).alias("spans"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs sources 3, 1, 2 and has 1.5 times the corpus's words."""
+    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
