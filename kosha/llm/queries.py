@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosha.llm.benchmark_leaks import find_leaks
+from kosha.llm.language_id import PieceModel, fit_piece_model, predict_language, read_vocabulary
+from kosha.llm.licenses import find_licenses
 from kosha.llm.mixing import mix_sources
 from kosha.llm.personal_data import KINDS, find_personal_data
 from kosha.llm.secrets import RULES, scan_history
@@ -52,3 +55,31 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 3, 1, 2 and has 1.5 times the corpus's words."""
     return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, by a hash of their id, from which no model learns."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def fit_document_languages(docs: DataFrame) -> PieceModel:
+    """A language model of the labelled documents that are not held out."""
+    rows = docs.select(F.col("doc_id").alias("id"), "lang", "text").filter("id is not null")
+    return fit_piece_model(rows.filter(~_held_out(F.col("id"))), read_vocabulary())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, predicted from its text."""
+    docs = read_table(spark, folder, "documents")
+    found = predict_language(docs, fit_document_languages(docs))
+    return found.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, word for word or slightly edited."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents carry, as full texts or notices."""
+    return find_licenses(read_table(spark, folder, "documents"))
