@@ -14,6 +14,7 @@ from kosha.llm.mixing import mix_sources
 from kosha.llm.personal_data import KINDS, find_personal_data
 from kosha.llm.secrets import RULES, scan_history
 from kosha.llm.similar_texts import similar_text_components
+from kosha.llm.similar_vectors import similar_vector_components
 from kosha.llm.spans import joined_spans
 from kosha.sources.tables import read_table
 from kosha.sources.workspace import new_run_folder
@@ -83,3 +84,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents carry, as full texts or notices."""
     return find_licenses(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the one of its group to keep."""
+    return similar_vector_components(read_table(spark, folder, "embeddings"))
