@@ -14,7 +14,9 @@ no result depends on its accuracy.
 Large groups of near copies would make as many pairs as the square of their
 size. Candidates are therefore compared in two passes: every text with the most
 typical text that shares a prefix shingle, and then only those candidate pairs
-whose texts the first pass has not already joined into one component.
+whose texts the first pass has not already joined into one component. Before
+texts are fetched, 1024 parity bits per set give a lower bound of how many
+shingles two sets differ in, which rules out most pairs that are not similar.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kosha.llm.shingles import shingle_hashes, shingle_set, word_hashes
+from kosha.llm.shingles import shingle_set, word_hashes
 from kosha.operators.graphs import connected_components
 from kosha.sources.sinks import materialize
 
@@ -44,17 +46,34 @@ def _texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def _count_shingles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each text with its set's size, digest and parity bits; then the task's part of the counting sketch."""
+    names = ["id", "n", "set_key", "parity", "chunk", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
+        counts, kind = np.zeros(1 << SKETCH_BITS, dtype=np.int64), None
         for batch in batches:
-            for found in word_hashes(_texts(batch.column(0))):
-                if len(found):
-                    np.add.at(counts, _bucket(shingle_hashes(found, words)), 1)
-        if counts.any():
-            parts = np.split(counts.astype("<i8"), _CHUNKS)
-            yield pa.record_batch([pa.array(range(_CHUNKS), pa.int32()), pa.array([p.tobytes() for p in parts])],
-                                  names=["chunk", "counts"])
+            kind = batch.column(0).type
+            sizes, keys, parities = [], [], []
+            for found in word_hashes(_texts(batch.column(1))):
+                s = shingle_set(found, words)
+                sizes.append(len(s))
+                keys.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
+                odd = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                np.add.at(counts, _bucket(s), 1)
+            ends = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * 16)
+            none = pa.nulls(len(sizes))
+            yield pa.record_batch([
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *parities]))),
+                none.cast(pa.int32()), none.cast(pa.binary())], names=names)
+        if kind is not None:
+            parts = [p.tobytes() for p in np.split(np.minimum(counts, 2**31 - 1).astype("<i4"), _CHUNKS)]
+            none = pa.nulls(_CHUNKS)
+            yield pa.record_batch([
+                none.cast(kind), none.cast(pa.int64()), none.cast(pa.binary()), none.cast(pa.list_(pa.int64())),
+                pa.array(range(_CHUNKS), pa.int32()), pa.array(parts)], names=names)
     return run
 
 
@@ -62,39 +81,35 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            part = np.frombuffer(counts, dtype="<i8")
+            part = np.frombuffer(counts, dtype="<i4").astype("<i8")
             totals[chunk] = totals[chunk] + part if chunk in totals else part
     if totals:
         yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()])],
                               names=["chunk", "counts"])
 
 
-def shingle_levels(texts: DataFrame, words: int = 5) -> np.ndarray:
-    """For each sketch bucket, by how many doublings its count stands out from the usual count.
+def shingle_levels(sketches: DataFrame) -> np.ndarray:
+    """For each sketch bucket, by how many doublings its count stands out from the usual count; 0 for ordinary shingles.
 
-    ``texts`` has one text column. 0 holds ordinary shingles. The sketch has 2**18 counters whatever the
-    corpus, so two megabytes reach the Spark driver.
+    ``sketches`` has the tasks' parts as ``(chunk, counts)``. The sketch has 2**18 counters whatever the corpus, so two
+    megabytes reach the Spark driver.
     """
-    schema = "chunk int, counts binary"
-    parts = texts.mapInArrow(_count_shingles(words), schema).repartition(_CHUNKS, "chunk").mapInArrow(
-        _add_counts, schema).collect()
+    parts = sketches.repartition(_CHUNKS, "chunk").mapInArrow(_add_counts, "chunk int, counts binary").collect()
     counts = np.zeros((_CHUNKS, (1 << SKETCH_BITS) // _CHUNKS), dtype=np.int64)
     for row in parts:
         counts[row.chunk] = np.frombuffer(row.counts, dtype="<i8")
-    counts = counts.reshape(-1)
     usual = np.median(counts)
-    return np.ceil(np.log2(np.maximum((counts - usual) / (4 * np.sqrt(usual) + 1), 1))).astype(np.uint8)
+    return np.ceil(np.log2(np.maximum((counts.reshape(-1) - usual) / (4 * np.sqrt(usual) + 1), 1))).astype(np.uint8)
 
 
 def _prefixes(levels: np.ndarray, words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's id, set digest, its k, and its prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, shared, prefixes = [], [], [], []
+            keys, shared, prefixes = [], [], []
             for found in word_hashes(_texts(batch.column(1))):
                 s = shingle_set(found, words)
                 n = len(s)
-                sizes.append(n)
-                keys.append(xxhash.xxh3_128_digest(s.tobytes()) if n else None)
                 level = levels[_bucket(s)]
                 order = np.lexsort((s, level))
                 first = n - -(-percent * n // 100) + 1
@@ -102,14 +117,14 @@ def _prefixes(levels: np.ndarray, words: int, percent: int) -> Callable[[Iterato
                 # doubling of their number.
                 cost = float(np.exp2(level[order[:first]].astype(float)).sum() - first) if n else 0.0
                 k = min(MOST_SHARED, 1 + int(np.log2(1 + cost / 8)), max(n, 1))
+                keys.append(xxhash.xxh3_128_digest(s.tobytes()) if n else None)
                 shared.append(k)
                 prefixes.append(s[order[:first + k - 1]].view(np.int64) if n else np.zeros(0, np.int64))
             ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
-            values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.record_batch([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(shared, pa.int32()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
-            ], names=["id", "n", "set_key", "k", "prefix"])
+                batch.column(0), pa.array(keys, pa.binary()), pa.array(shared, pa.int32()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes]))),
+            ], names=["id", "set_key", "k", "prefix"])
     return run
 
 
@@ -128,19 +143,37 @@ def _similar(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _in_pair_prefix(percent: int, a: str, b: str) -> Column:
+# A shingle's place in its text's order, the text's set size and its k travel as one number, which sorts by place.
+def _tag(at: Column, n: Column, k: Column) -> Column:
+    return F.shiftleft(at.cast("long"), 36).bitwiseOR(F.shiftleft(n, 4)).bitwiseOR(k.cast("long"))
+
+
+def _place(tag: str) -> Column:
+    return F.shiftright(tag, 36)
+
+
+def _size(tag: str) -> Column:
+    return F.shiftright(tag, 4).bitwiseAND(F.lit(2**32 - 1))
+
+
+def _k(tag: str) -> Column:
+    return F.col(tag).bitwiseAND(F.lit(15))
+
+
+def _least_shared(n: Column, m: Column, percent: int) -> Column:
+    return F.ceil(percent * (n + m) / (100 + percent))
+
+
+def _in_pair_prefix(percent: int, x: str, y: str) -> Column:
     """Whether a shared shingle lies in both prefixes that this pair of sizes needs."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    least = F.ceil(percent * (n + m) / (100 + percent))
-    room = F.least(f"{a}.k", f"{b}.k") - least - 1
-    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & (F.col(f"{a}.at") <= n + room) & (F.col(f"{b}.at") <= m + room))
+    n, m = _size(x), _size(y)
+    room = F.least(_k(x), _k(y)) - _least_shared(n, m, percent) - 1
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_place(x) <= n + room) & (_place(y) <= m + room)
 
 
-def _candidates(rows: DataFrame, a: str, b: str) -> DataFrame:
+def _candidates(rows: DataFrame, a: str, b: str, tag_a: str, tag_b: str) -> DataFrame:
     """Pairs that share as many prefix shingles as the less demanding text of the pair asks for."""
-    pair = rows.select(F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b"),
-                       F.least(f"{a}.k", f"{b}.k").alias("k"))
+    pair = rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.least(_k(tag_a), _k(tag_b)).alias("k"))
     return pair.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first("k").alias("k")).filter(
         "shared >= k").select("a", "b")
 
@@ -156,51 +189,65 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Columns other than the two named are ignored.
     """
     d = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    levels = shingle_levels(d.select("text"), words)
-    sets = materialize(d.mapInArrow(
-        _prefixes(levels, words, percent),
-        d.select("id").schema.simpleString()[7:-1].replace(":", " ") + ", n long, set_key binary, k int, prefix array<long>",
-    ), "shingle-prefixes")
+    kind = d.schema["id"].dataType.simpleString()
+    described = materialize(d.mapInArrow(
+        _describe(words), f"id {kind}, n long, set_key binary, parity array<long>, chunk int, counts binary"), "shingle-sets")
+    levels = shingle_levels(described.filter("chunk is not null").select("chunk", "counts"))
+    sets = described.filter("chunk is null")
 
     # Texts with equal sets are one class, known by its smallest id.
-    classes = sets.filter("n > 0 and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("k").alias("k"), F.first("prefix").alias("prefix"))
-    posts = classes.select("id", "n", "k", F.posexplode("prefix").alias("at", "shingle"))
-    in_order = Window.partitionBy("shingle").orderBy("at", "id")
-    entry = F.struct("id", "n", "k", "at")
-    posts = materialize(posts.select("shingle", entry.alias("x"), F.first(entry).over(in_order).alias("typical"),
-                                     F.lead("id").over(in_order).alias("next"))
-                        .filter("typical.id <> x.id or next is not null").drop("next"), "shared-shingles")
-
-    members = materialize(d.join(posts.select("x.id").distinct(), "id").dropDuplicates(["id"]), "candidate-texts")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(members.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        both = left.join(members.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        ids = pairs.schema.simpleString()[7:-1].replace(":", " ")
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(words, percent), ids)
-
-    tried = materialize(_candidates(posts.filter("typical.id <> x.id").filter(_in_pair_prefix(percent, "x", "typical")),
-                                    "x", "typical"), "typical-pairs")
-    links = materialize(verified(tried), "typical-links")
+    classes = materialize(sets.filter("n > 0 and id is not null").groupBy("set_key").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity")), "shingle-classes")
+    prefixes = d.filter("id is not null").mapInArrow(
+        _prefixes(levels, words, percent), f"id {kind}, set_key binary, k int, prefix array<long>").filter("size(prefix) > 0")
+    one = prefixes.groupBy("set_key").agg(F.min("id").alias("id"), F.first("k").alias("k"), F.first("prefix").alias("prefix"))
+    posts = one.join(classes.select("set_key", "n"), "set_key").select(
+        "id", "n", "k", F.posexplode("prefix").alias("at", "shingle")).select(
+        "shingle", "id", _tag(F.col("at"), F.col("n"), F.col("k")).alias("tag"))
+    in_order = Window.partitionBy("shingle").orderBy("tag", "id")
+    posts = materialize(posts.select(
+        "shingle", "id", "tag", F.first("id").over(in_order).alias("typical"), F.first("tag").over(in_order).alias("typical_tag"),
+        F.lead("id").over(in_order).alias("next")).filter("typical <> id or next is not null").drop("next"), "shared-shingles")
+
+    def may_be_similar(pairs: DataFrame) -> DataFrame:
+        """Drop pairs whose parity bits differ in more places than similar sets can."""
+        x, y = ((F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("parity").alias(f"parity_{i}")) for i in "ab")
+        both = pairs.join(classes.select(*x), "a").join(classes.select(*y), "b")
+        differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0),
+                             lambda n, bits: n + bits)
+        most = F.col("n_a") + F.col("n_b") - 2 * _least_shared(F.col("n_a"), F.col("n_b"), percent)
+        return both.filter(differ <= most).select("a", "b")
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = materialize(may_be_similar(pairs), f"{name}-pairs")
+        wanted = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{name}-ids")
+        texts = materialize(d.join(wanted, "id").dropDuplicates(["id"]), f"{name}-texts")
+        left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        both = left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(
+            _similar(words, percent), f"a {kind}, b {kind}"), f"{name}-links")
+
+    tried = materialize(_candidates(posts.filter("typical <> id").filter(_in_pair_prefix(percent, "tag", "typical_tag")),
+                                    "id", "typical", "tag", "typical_tag"), "typical-candidates")
+    links = similar(tried, "typical")
     groups = connected_components(links, "a", "b")
 
     # Under each shingle, only texts outside its most common component meet all others.
     labelled = materialize(
-        posts.select("shingle", "x", F.col("x.id").alias("node")).join(groups, "node", "left")
-        .select("shingle", "x", F.coalesce("component", "node").alias("label")), "labelled-shingles")
+        posts.select("shingle", "id", "tag").join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .select("shingle", "id", "tag", F.coalesce("component", "id").alias("label")), "labelled-shingles")
     common = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows")).groupBy("shingle").agg(
         F.max_by("label", F.struct("rows", "label")).alias("common"), F.count(F.lit(1)).alias("labels"))
     mixed = labelled.join(common.filter("labels > 1"), "shingle")
-    outside = mixed.filter("label <> common").select("shingle", F.col("x").alias("y"), F.col("label").alias("label_y"))
+    outside = mixed.filter("label <> common").select(
+        "shingle", F.col("id").alias("other"), F.col("tag").alias("other_tag"), F.col("label").alias("other_label"))
     met = outside.join(mixed, "shingle").filter(
-        (F.col("label") != F.col("label_y")) & ((F.col("label") == F.col("common")) | (F.col("x.id") < F.col("y.id")))
-    ).filter(_in_pair_prefix(percent, "x", "y"))
-    rest = materialize(_candidates(met, "x", "y").join(tried, ["a", "b"], "left_anti"), "remaining-pairs")
-    more = materialize(verified(rest), "remaining-links")
+        (F.col("label") != F.col("other_label")) & ((F.col("label") == F.col("common")) | (F.col("id") < F.col("other")))
+    ).filter(_in_pair_prefix(percent, "tag", "other_tag"))
+    more = similar(_candidates(met, "id", "other", "tag", "other_tag").join(tried, ["a", "b"], "left_anti"), "remaining")
     found = connected_components(groups.toDF("a", "b").union(more), "a", "b") if more.take(1) else groups
 
-    keys = sets.filter("n > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("node"))
-    named = keys.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
+    named = classes.select("set_key", F.col("id").alias("node")).join(found, "node", "left").select(
+        "set_key", F.coalesce("component", "node").alias("component"))
     return sets.select("id", "n", "set_key").join(named, "set_key", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
