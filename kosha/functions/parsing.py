@@ -78,3 +78,23 @@ def date_key(c: Column) -> Column:
 def money(c: Column) -> Column:
     """Amount as ``decimal(18,2)``, rounded half up; out-of-range values give NULL."""
     return c.try_cast("decimal(18,2)")
+
+
+def json_object(text: Column) -> Column:
+    """The members of a text that is exactly one JSON object, as a map of texts; NULL for any other text."""
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")).startswith("OBJECT<") & F.try_variant_get(
+        whole, "$[1]", "variant").isNull()
+    return F.when(one, F.from_json(text, "map<string,string>"))
+
+
+def json_string(text: Column, path: str) -> Column:
+    """A JSON member that is a non-empty string; NULL for numbers, objects and anything else."""
+    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.nullif(F.try_variant_get(value, "$", "string"), F.lit("")))
+
+
+def finite_number(text: Column) -> Column:
+    """A plainly written number, exponents allowed, as a double; NULL for other text and for what overflows."""
+    number = F.when(text.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), F.trim(text).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

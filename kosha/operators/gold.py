@@ -12,11 +12,13 @@ FACT_COLUMNS = ("transaction_id", "customer_id", "account_number", "amount", "tx
                 "txn_timestamp", "status", "atm_id", "location")
 
 
-def fact_transactions(silver_atm: DataFrame, silver_upi: DataFrame) -> DataFrame:
-    """Union of ATM and UPI rows, duplicates kept; UPI rows carry the payer handle as ``atm_id``."""
-    atm = silver_atm.select(*FACT_COLUMNS)
-    upi = silver_upi.withColumn("atm_id", F.col("payer_upi")).select(*FACT_COLUMNS)
-    return atm.unionByName(upi)
+def fact_transactions(transactions: DataFrame) -> DataFrame:
+    """ATM and UPI rows, duplicates kept; UPI rows carry the payer handle as ``atm_id``.
+
+    ``transactions`` here and below are silver rows of both channels in one frame.
+    """
+    return transactions.withColumn("atm_id", F.when(F.col("channel") == "UPI", F.col("payer_upi")).otherwise(
+        F.col("atm_id"))).select(*FACT_COLUMNS)
 
 
 def fact_fraud_alerts(silver_alerts: DataFrame) -> DataFrame:
@@ -41,37 +43,25 @@ def fraud_detection(silver_alerts: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(silver_atm: DataFrame, silver_upi: DataFrame) -> DataFrame:
+def dim_customer(transactions: DataFrame) -> DataFrame:
     """Distinct customer ids seen in transactions (NULL included); the name is a copy of the id."""
-    ids = silver_atm.select("customer_id").union(silver_upi.select("customer_id")).distinct()
+    ids = transactions.select("customer_id").distinct()
     return ids.select("customer_id", F.col("customer_id").alias("customer_name"))
 
 
-def dim_account(silver_atm: DataFrame, silver_upi: DataFrame) -> DataFrame:
+def dim_account(transactions: DataFrame) -> DataFrame:
     """Distinct accounts with the constant type ``Savings`` and ``is_active`` 1."""
-    acc = silver_atm.select("account_number").union(silver_upi.select("account_number")).distinct()
+    acc = transactions.select("account_number").distinct()
     return acc.select("account_number", F.lit("Savings").alias("account_type"), F.lit(1).alias("is_active"))
 
 
-def dim_account_owner(silver_atm: DataFrame, silver_upi: DataFrame) -> DataFrame:
+def dim_account_owner(transactions: DataFrame) -> DataFrame:
     """Distinct (account, customer) pairs with the constants ``Savings`` and ``Active``."""
-    pairs = (
-        silver_atm.select("account_number", "customer_id")
-        .unionByName(silver_upi.select("account_number", "customer_id"))
-        .distinct()
-    )
+    pairs = transactions.select("account_number", "customer_id").distinct()
     return pairs.select("account_number", "customer_id", F.lit("Savings").alias("AccountType"),
                         F.lit("Active").alias("Status"))
 
 
-def dim_account_widened(silver_atm: DataFrame, silver_upi: DataFrame) -> DataFrame:
-    """The account dimension after the owner pairs overwrite the account-only table
-    with schema merging: the first write's columns stay, NULL in every row."""
-    first = dim_account(silver_atm, silver_upi)
-    owners = dim_account_owner(silver_atm, silver_upi)
-    return first.limit(0).unionByName(owners, allowMissingColumns=True)
-
-
 def dim_timestamp(fact: DataFrame) -> DataFrame:
     """One row per distinct transaction timestamp (NULL included) with its calendar parts."""
     ts = fact.select(F.col("txn_timestamp").alias("date")).distinct()

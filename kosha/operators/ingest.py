@@ -211,7 +211,7 @@ def ingest_metrics(resolved: DataFrame) -> DataFrame:
 def duplicate_versions(resolved: DataFrame) -> DataFrame:
     """Feed ids of stored channels that arrive with several differing contents."""
     lines = accepted(resolved).filter(F.col("txn_type").isin(*config.STORED_CHANNELS) & F.col("has_feed_id"))
-    content = F.struct(*[F.col(c) for c in RAW_COLUMNS])
+    content = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)  # a digest, as both distinct counts carry it along
     return (
         lines.groupBy("txn_type", "id")
         .agg(

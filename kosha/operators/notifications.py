@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_OBJECT = "map<string,string>"
-
-
-def _non_empty(c: Column) -> Column:
-    return F.when(c != "", c)
-
+from kosha.functions.parsing import json_object, json_string
 
 def extract_blob_url(events: DataFrame) -> DataFrame:
     """Blob-created events to ``(received_at, blob_url)``.
@@ -19,9 +14,8 @@ def extract_blob_url(events: DataFrame) -> DataFrame:
     ``data.url``. Bodies that are not JSON objects, or have neither URL, give
     no row. Redeliveries are kept: the queue consumer is idempotent.
     """
-    body = F.from_json(F.col("body"), _JSON_OBJECT)
-    nested = F.get_json_object(body.getItem("data"), "$.url")
-    url = F.coalesce(_non_empty(body.getItem("url")), _non_empty(nested))
+    body = F.col("body")
+    url = F.when(json_object(body).isNotNull(), F.coalesce(json_string(body, "$.url"), json_string(body, "$.data.url")))
     return events.select("received_at", url.alias("blob_url")).filter(F.col("blob_url").isNotNull())
 
 
@@ -31,17 +25,18 @@ def blob_event_messages(routed: DataFrame) -> DataFrame:
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    body = F.from_json(F.col("body").cast("string"), _JSON_OBJECT)
-    return messages.withColumn("_obj", body)
+    body = F.col("body").cast("string")
+    return messages.withColumns({"_obj": json_object(body), "_url": F.when(
+        json_object(body).isNotNull(), json_string(body, "$.blob_url"))})
 
 
 def split_blob_url(url: Column) -> tuple[Column, Column]:
     """``(container, blob_name)`` of a blob URL.
 
-    With ``https://`` removed the URL splits on ``/``: host, container, then
+    With a leading ``https://`` removed the URL splits on ``/``: host, container, then
     everything else as the blob name, query string kept, nothing decoded.
     """
-    parts = F.split(F.replace(url, F.lit("https://"), F.lit("")), "/", 3)
+    parts = F.split(F.regexp_replace(url, "^https://", ""), "/", 3)
     return F.try_element_at(parts, F.lit(2)), F.try_element_at(parts, F.lit(3))
 
 
@@ -52,8 +47,7 @@ def decode_ingest_messages(messages: DataFrame) -> DataFrame:
     kept; redeliveries each give a row.
     """
     d = _decoded(messages)
-    url = _non_empty(F.col("_obj").getItem("blob_url"))
-    d = d.select("message_id", "enqueued_at", url.alias("blob_url")).filter(F.col("blob_url").isNotNull())
+    d = d.select("message_id", "enqueued_at", F.col("_url").alias("blob_url")).filter(F.col("blob_url").isNotNull())
     container, blob_name = split_blob_url(F.col("blob_url"))
     return d.select("message_id", "enqueued_at", "blob_url", container.alias("container"), blob_name.alias("blob_name"))
 
@@ -66,6 +60,7 @@ def ingest_message_rejects(messages: DataFrame) -> DataFrame:
         F.when(F.col("_obj").isNull(), F.lit("malformed_json"))
         .when(url.isNull(), F.lit("missing_blob_url"))
         .when(url == "", F.lit("empty_blob_url"))
+        .when(F.col("_url").isNull(), F.lit("blob_url_not_text"))
     )
     return d.select(
         "message_id", "enqueued_at", F.col("body").cast("string").alias("body"), reason.alias("reason")

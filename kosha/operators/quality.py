@@ -29,9 +29,9 @@ def primary_key_violations(checks: Iterable[tuple[str, DataFrame, str]]) -> Data
 def orphan_references(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, fk_name: str) -> DataFrame:
     """Non-null child references with no parent row, counted per value."""
     parents = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    refs = child.select(F.col(child_key).alias("_k")).filter(F.col("_k").isNotNull())
-    orphans = refs.join(parents, "_k", "left_anti")
-    return orphans.groupBy("_k").agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+    # Counted first, so that a key with very many rows meets the join as one.
+    refs = child.groupBy(F.col(child_key).alias("_k")).agg(F.count(F.lit(1)).alias("orphan_rows")).filter(F.col("_k").isNotNull())
+    return refs.join(parents, "_k", "left_anti").select(
         F.lit(fk_name).alias("fk_name"), F.col("_k").cast("string").alias("key_value"), "orphan_rows"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kosha import config
-from kosha.functions.parsing import event_wall_time
+from kosha.functions.parsing import event_wall_time, finite_number, json_object
 from kosha.functions.rules import realtime_flags
 from kosha.operators.upsert import keyed_upsert
 
@@ -20,7 +20,7 @@ FACT_COLUMNS = ("transaction_id", "customer_id", "account_number", "amount", "tx
 
 
 def _body() -> Column:
-    return F.from_json(F.col("body"), "map<string,string>")
+    return json_object(F.col("body"))
 
 
 def decode_txn_events(events: DataFrame, now: Column) -> DataFrame:
@@ -39,7 +39,7 @@ def decode_txn_events(events: DataFrame, now: Column) -> DataFrame:
         "published_at",
         field("transaction_id").alias("transaction_id"),
         field("customer_id").alias("customer_id"),
-        F.coalesce(field("amount").try_cast("double"), F.lit(0.0)).alias("amount"),
+        F.coalesce(finite_number(field("amount")), F.lit(0.0)).alias("amount"),
         field("location").alias("location"),
         field("device_id").alias("device_id"),
         event_wall_time(field("txn_timestamp"), now).alias("txn_time"),

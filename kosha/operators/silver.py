@@ -7,7 +7,7 @@ the bronze scan with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.parsing import feed_timestamp, trim_spaces
@@ -20,44 +20,54 @@ UPI_COLUMNS = ("transaction_id", "event_id", "customer_id", "account_number", "a
 ALERT_COLUMNS = ("alert_id", "alert_type", "txn_id", "amount", "txn_type", "source_file", "alert_time")
 
 
+def transaction_fields() -> dict[str, Column]:
+    """Silver's transaction columns as expressions over bronze rows of either channel.
+
+    An ATM row takes the feed's own amount when present (NULL if not a number), a UPI row the resolved one. The
+    transaction id is the feed's, NULL when only an event id came.
+    """
+    def of(atm: Column | None, upi: Column | None) -> Column:
+        return F.when(F.col("txn_type") == "ATM", F.lit(None) if atm is None else atm).otherwise(
+            F.lit(None) if upi is None else upi)
+
+    c = F.col
+    feed_amount = trim_spaces(c("TransactionAmount")).try_cast("double")
+    return {
+        "transaction_id": of(c("TransactionID"), c("TxnID")),
+        "event_id": of(None, c("EventID")),
+        "customer_id": c("CustomerID"),
+        "account_number": c("AccountNumber"),
+        "atm_id": of(c("ATMID"), None),
+        "amount": of(F.when(c("TransactionAmount").isNotNull(), feed_amount).otherwise(c("Amount")), c("Amount")),
+        "txn_type": F.coalesce(of(c("TransactionType"), c("TxnType")), c("txn_type")),
+        "channel": c("txn_type"),
+        "txn_timestamp": feed_timestamp(of(c("TransactionTime"), c("TxnTimestamp"))),
+        "status": c("Status"),
+        "payer_upi": of(None, c("PayerUPI")),
+        "payee_upi": of(None, c("PayeeUPI")),
+        "device_id": of(None, c("DeviceID")),
+        "location": of(trim_spaces(c("Location")), c("GeoLocation")),
+        "processed_at": c("processedAt"),
+        "fraud_flags": c("fraud_flags"),
+    }
+
+
+def _conformed(bronze: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    fields = transaction_fields()
+    return bronze.select(*[fields[name].alias(name) for name in columns])
+
+
 def silver_atm(bronze_atm: DataFrame) -> DataFrame:
-    """ATM rows: the feed's own amount when present (NULL if not a number), else the resolved one."""
-    feed_amount = trim_spaces(F.col("TransactionAmount")).try_cast("double")
-    return bronze_atm.select(
-        F.col("TransactionID").alias("transaction_id"),
-        F.col("CustomerID").alias("customer_id"),
-        F.col("AccountNumber").alias("account_number"),
-        F.col("ATMID").alias("atm_id"),
-        F.when(F.col("TransactionAmount").isNotNull(), feed_amount).otherwise(F.col("Amount")).alias("amount"),
-        F.coalesce(F.col("TransactionType"), F.col("txn_type")).alias("txn_type"),
-        F.lit("ATM").alias("channel"),
-        feed_timestamp(F.col("TransactionTime")).alias("txn_timestamp"),
-        F.col("Status").alias("status"),
-        trim_spaces(F.col("Location")).alias("location"),
-        F.col("processedAt").alias("processed_at"),
-        "fraud_flags",
-    )
+    return _conformed(bronze_atm, ATM_COLUMNS)
 
 
 def silver_upi(bronze_upi: DataFrame) -> DataFrame:
-    """UPI rows: the resolved amount, the feed's transaction id (NULL when only an event id came)."""
-    return bronze_upi.select(
-        F.col("TxnID").alias("transaction_id"),
-        F.col("EventID").alias("event_id"),
-        F.col("CustomerID").alias("customer_id"),
-        F.col("AccountNumber").alias("account_number"),
-        F.col("Amount").alias("amount"),
-        F.coalesce(F.col("TxnType"), F.col("txn_type")).alias("txn_type"),
-        F.lit("UPI").alias("channel"),
-        feed_timestamp(F.col("TxnTimestamp")).alias("txn_timestamp"),
-        F.col("Status").alias("status"),
-        F.col("PayerUPI").alias("payer_upi"),
-        F.col("PayeeUPI").alias("payee_upi"),
-        F.col("DeviceID").alias("device_id"),
-        F.col("GeoLocation").alias("location"),
-        F.col("processedAt").alias("processed_at"),
-        "fraud_flags",
-    )
+    return _conformed(bronze_upi, UPI_COLUMNS)
+
+
+def stacked(atm: DataFrame, upi: DataFrame) -> DataFrame:
+    """The two silver tables as one, columns that a channel lacks being NULL."""
+    return atm.unionByName(upi, allowMissingColumns=True)
 
 
 def silver_alerts(bronze_alerts: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ def distinct_estimate(df: DataFrame, group: str, value: str, lg_config_k: int =
 
     The sketch keeps exact coupons while a group's set is small, so counts of
     a few devices come out exact; with ``lg_config_k`` 14 larger counts have a
-    relative standard error of about 0.8%. Groups with no value get 0.
+    relative standard error of about 0.8%. Groups with no value get 0. The
+    sketch skips empty texts, so values are prefixed to count them too.
     """
-    agg = df.groupBy(group).agg(F.hll_sketch_agg(F.col(value), lg_config_k).alias("_s"), F.count(value).alias("_n"))
+    agg = df.groupBy(group).agg(F.hll_sketch_agg(F.concat(F.lit("="), value), lg_config_k).alias("_s"), F.count(value).alias("_n"))
     est = F.when(F.col("_n") == 0, F.lit(0)).otherwise(F.hll_sketch_estimate("_s"))
     return agg.select(group, est.cast("long").alias("estimate"))
 

@@ -99,24 +99,16 @@ def stg_customer(dim: DataFrame) -> DataFrame:
     return dim.select(F.col("customer_id").alias("CustomerID"), F.col("customer_name").alias("FullName"))
 
 
-def wh_fact_transactions_wide(silver_atm: DataFrame, silver_upi: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The declared transaction fact, which keeps channel, UPI handles and device.
+WIDE_SOURCE = ("transaction_id", "txn_timestamp", "customer_id", "account_number", "channel", "txn_type", "amount", "status",
+               "atm_id", "payer_upi", "payee_upi", "device_id", "location")
 
-    ``TransactionKey`` numbers the rows 1..n over range partitions (order:
-    channel, transaction id, then the rest of the row, so equal rows are the
-    only ties and they are interchangeable). ``keep`` may name ``_amount``
-    (the unrounded amount, for range checks) and ``_txn_timestamp``.
+
+def declared_transactions(transactions: DataFrame) -> DataFrame:
+    """Silver transactions in the declared fact's columns, before keys are assigned.
+
+    ``_amount`` is the unrounded amount, for range checks, and ``_txn_timestamp`` the time of day that the fact drops.
     """
-    atm = silver_atm.select(
-        "transaction_id", "txn_timestamp", "customer_id", "account_number", "channel", "txn_type", "amount",
-        "status", "atm_id", F.lit(None).cast("string").alias("payer_upi"),
-        F.lit(None).cast("string").alias("payee_upi"), F.lit(None).cast("string").alias("device_id"), "location",
-    )
-    upi = silver_upi.select(
-        "transaction_id", "txn_timestamp", "customer_id", "account_number", "channel", "txn_type", "amount",
-        "status", F.lit(None).cast("string").alias("atm_id"), "payer_upi", "payee_upi", "device_id", "location",
-    )
-    rows = atm.unionByName(upi).select(
+    return transactions.select(
         F.col("transaction_id").alias("TransactionID"),
         date_key(F.col("txn_timestamp")).alias("DateKey"),
         F.col("customer_id").alias("CustomerID"),
@@ -133,6 +125,16 @@ def wh_fact_transactions_wide(silver_atm: DataFrame, silver_upi: DataFrame, keep
         F.col("amount").alias("_amount"),
         F.col("txn_timestamp").alias("_txn_timestamp"),
     )
+
+
+def wh_fact_transactions_wide(transactions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The declared transaction fact, which keeps channel, UPI handles and device.
+
+    ``TransactionKey`` numbers the rows 1..n over range partitions (order:
+    channel, transaction id, then the rest of the row, so equal rows are the
+    only ties and they are interchangeable). ``keep`` may name ``_txn_timestamp``.
+    """
+    rows = declared_transactions(transactions)
     order: list[Column] = [F.col(c) for c in ("Channel", "TransactionID", "DateKey", "CustomerID", "AccountNumber",
                                                "TxnType", "_amount", "Status", "ATMID", "PayerUPI", "PayeeUPI",
                                                "DeviceID", "Location")]

@@ -10,6 +10,7 @@ from kosha.operators import customer360 as c360
 from kosha.operators import merges, warehouse
 from kosha.plans.ingest_jobs import run_time
 from kosha.plans.lake_jobs import Lake, build_lake, calendar_dates
+from kosha.sources.sinks import load_table
 from kosha.sources.tables import ensure_utc, read_table
 
 
@@ -31,29 +32,31 @@ def staged_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_sync_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Next account dimension after the daily account merge."""
+    """Write and return the next account dimension after the daily account merge."""
     ensure_utc(spark)
-    return merges.merge_account_changes(read_table(spark, folder, "account_dim"), staged_accounts(spark, folder))
+    return load_table(merges.merge_account_changes(read_table(spark, folder, "account_dim"), staged_accounts(spark, folder)),
+                      "warehouse/DimAccount")
 
 
 def account_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Next account dimension after a type 1 upsert of staged accounts."""
+    """Write and return the next account dimension after a type 1 upsert of staged accounts."""
     ensure_utc(spark)
-    return merges.merge_account_upsert(read_table(spark, folder, "account_dim"), staged_accounts(spark, folder))
+    return load_table(merges.merge_account_upsert(read_table(spark, folder, "account_dim"), staged_accounts(spark, folder)),
+                      "warehouse/DimAccount")
 
 
 def customer_sync_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Next customer dimension after the expire-only daily merge."""
+    """Write and return the next customer dimension after the expire-only daily merge."""
     ensure_utc(spark)
-    return merges.merge_customer_expire(read_table(spark, folder, "customer_dim"), staged_customers(spark, folder),
-                                        run_time())
+    return load_table(merges.merge_customer_expire(read_table(spark, folder, "customer_dim"), staged_customers(spark, folder),
+                                                   run_time()), "warehouse/DimCustomer")
 
 
 def scd2_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Next customer dimension after a type 2 history merge."""
+    """Write and return the next customer dimension after a type 2 history merge."""
     ensure_utc(spark)
-    return merges.scd2_customer(read_table(spark, folder, "customer_dim"), staged_customers(spark, folder),
-                                run_time())
+    return load_table(merges.scd2_customer(read_table(spark, folder, "customer_dim"), staged_customers(spark, folder),
+                                           run_time()), "warehouse/DimCustomerHistory")
 
 
 def customer_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +129,7 @@ def customer_product_agg(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_fraud_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud cases, amount and first and last fraud dates per customer."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     return c360.customer_fraud_agg(lake.wh_fraud, lake.wh_fact)
 
 
@@ -172,5 +175,5 @@ def register_views(views: dict[str, DataFrame]) -> None:
 
 def top_fraud_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customers with the largest fraud alert amounts."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     return c360.top_fraud_customers(c360.customer_fraud_agg(lake.wh_fraud, lake.wh_fact), 20)

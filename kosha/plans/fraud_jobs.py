@@ -11,7 +11,9 @@ from kosha.functions.parsing import money
 from kosha.operators import ingest, realtime
 from kosha.plans.ingest_jobs import resolved_lines, run_time
 from kosha.plans.lake_jobs import build_lake
+from kosha.sources.sinks import load_table, publish_json_messages
 from kosha.sources.tables import ensure_utc, read_table
+from kosha.sources.workspace import new_run_folder
 
 
 def decoded_events(spark: SparkSession, folder: str, now: str = config.DEFAULT_RUN_TIME) -> DataFrame:
@@ -20,19 +22,22 @@ def decoded_events(spark: SparkSession, folder: str, now: str = config.DEFAULT_R
 
 
 def txn_event_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Real-time transaction events decoded into typed rows."""
+    """Decode real-time transaction events into typed rows; undecodable bodies go to the run's rejects."""
+    load_table(realtime.txn_event_rejects(read_table(spark, folder, "txn_events")), "rejects/events")
     return decoded_events(spark, folder)
 
 
 def realtime_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Real-time alerts, one per firing transaction, upserted by alert id."""
+    """Replace the real-time alert table: one per firing transaction, upserted by alert id."""
     scored = realtime.score_events(decoded_events(spark, folder), run_time())
-    return realtime.realtime_alerts(scored).select(*realtime.ALERT_COLUMNS)
+    return load_table(realtime.realtime_alerts(scored).select(*realtime.ALERT_COLUMNS), "alerts/RealtimeAlerts")
 
 
 def fraud_notification_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Notification messages, one per scored event that fires a rule."""
-    return realtime.alert_notifications(realtime.score_events(decoded_events(spark, folder), run_time()))
+    """Publish a notification for each scored event that fires a rule, and return the messages."""
+    messages = realtime.alert_notifications(realtime.score_events(decoded_events(spark, folder), run_time()))
+    publish_json_messages(messages, f"{new_run_folder(spark, 'queue')}/notifications")
+    return messages
 
 
 def high_value_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,5 +107,5 @@ def orphans(fraud: DataFrame, fact: DataFrame) -> DataFrame:
 
 def orphan_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud summary rows that the customer fraud view silently drops."""
-    lake = build_lake(spark, folder)
+    lake = build_lake(spark, folder, shared=True)
     return orphans(lake.fraud, lake.fact)

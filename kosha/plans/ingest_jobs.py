@@ -7,13 +7,16 @@ every ingest output comes from the same single projection of the feeds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha import config
 from kosha.operators import ingest, notifications
-from kosha.sources.sinks import publish_json_messages
+from kosha.sources.sinks import load_table, publish_json_messages
 from kosha.sources.tables import ensure_utc, feed_lines, read_table
+from kosha.sources.workspace import new_run_folder
 
 
 def run_time(value: str = config.DEFAULT_RUN_TIME) -> Column:
@@ -32,40 +35,52 @@ def resolved_lines(spark: SparkSession, folder: str, now: str = config.DEFAULT_R
 
 
 def blob_event_router(spark: SparkSession, folder: str) -> DataFrame:
-    """Blob-created notifications turned into ingest-queue messages with the file's URL."""
-    ensure_utc(spark)
-    return notifications.extract_blob_url(read_table(spark, folder, "file_events"))
-
+    """Turn blob-created notifications into ingest-queue messages and return them with the file's URL.
 
-def publish_blob_events(spark: SparkSession, folder: str, queue: str) -> DataFrame:
-    """Route blob-created events: append one ``{"blob_url": ...}`` message per usable event to ``queue``."""
-    routed = blob_event_router(spark, folder)
-    publish_json_messages(notifications.blob_event_messages(routed), queue)
+    Each usable event publishes one ``{"blob_url": ...}`` message to the run's queue folder.
+    """
+    ensure_utc(spark)
+    routed = notifications.extract_blob_url(read_table(spark, folder, "file_events"))
+    publish_json_messages(notifications.blob_event_messages(routed), f"{new_run_folder(spark, 'queue')}/ingest")
     return routed
 
 
-def quarantine_ingest_messages(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
-    """Decode queue messages and append the undecodable ones, with a reason, to ``rejects``."""
+def ingest_message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode queue messages into blob URL, container and blob name; the others go to the run's rejects, with a reason."""
     ensure_utc(spark)
-    notifications.ingest_message_rejects(read_table(spark, folder, "ingest_messages")).write.mode("append") \
-        .parquet(rejects)
+    load_table(notifications.ingest_message_rejects(read_table(spark, folder, "ingest_messages")), "rejects/messages")
     return decoded_messages(spark, folder)
 
 
-def ingest_message_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Queue messages decoded into blob URL, container and blob name."""
-    ensure_utc(spark)
-    return decoded_messages(spark, folder)
+def load_bronze(resolved: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """Write every output of an ingest run; ``write`` stores a frame under a table name and returns it as stored.
+
+    The resolved lines are written first, as all outputs read them.
+    """
+    lines = write(resolved, "staging/resolved_lines")
+    atm, upi = ingest.split_by_channel(ingest.bronze_transactions(lines))
+    return {
+        "bronze_atm": write(atm, "bronze/ATMTransactions"),
+        "bronze_upi": write(upi, "bronze/UPIEvents"),
+        "bronze_alerts": write(ingest.batch_alerts(lines), "bronze/FraudAlerts"),
+        "unrouted": write(ingest.unrouted_rows(lines), "bronze/_unrouted"),
+        "rejects": write(ingest.reject_rows(lines), "bronze/_rejects"),
+        "ingest_metrics": write(ingest.ingest_metrics(lines), "bronze/_ingest_metrics"),
+    }
 
 
 def queue_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze ATM and UPI rows of the queued files, upserted by channel and id."""
-    return ingest.bronze_transactions(resolved_lines(spark, folder))
+    """Ingest the queued files and return the bronze ATM and UPI rows, upserted by channel and id.
+
+    Batch alerts, lines of channels that are not stored, rejects and per-file counts are written beside them.
+    """
+    tables = load_bronze(resolved_lines(spark, folder), load_table)
+    return tables["bronze_atm"].unionByName(tables["bronze_upi"])
 
 
 def batch_alert_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch fraud alerts of the queued files, one per fired rule and line, upserted by id."""
-    return ingest.batch_alerts(resolved_lines(spark, folder))
+    """Replace the bronze alert table: one alert per fired rule and line of the queued files, upserted by id."""
+    return load_table(ingest.batch_alerts(resolved_lines(spark, folder)), "bronze/FraudAlerts")
 
 
 def unrouted_feed_rows(spark: SparkSession, folder: str) -> DataFrame:

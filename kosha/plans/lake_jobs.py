@@ -1,9 +1,8 @@
 """Silver, gold and warehouse jobs over a lakehouse folder.
 
-Each layer is a function of the layer below. A job materialises the shared
-bronze layers once (see :class:`Lake`) and returns a lazy plan over them;
-:mod:`kosha.plans.refresh` runs the same functions but writes every layer to
-disk once and reads it back.
+Each layer is a function of the layer below and reads the feeds once (see
+:class:`Lake`). Loads replace their table in the run's folder and return what was
+stored; :mod:`kosha.plans.refresh` runs all of them in order.
 """
 
 from __future__ import annotations
@@ -16,61 +15,53 @@ from pyspark.sql import functions as F
 from kosha import config
 from kosha.operators import gold, ingest, silver, warehouse
 from kosha.plans.ingest_jobs import resolved_lines
+from kosha.sources.sinks import load_table, materialize, widen_schema
 from kosha.sources.tables import ensure_utc, read_table
-from kosha.sources.sinks import materialize
 
 
 class Lake:
     """The lake's layers over one resolved scan of the feeds.
 
-    A job that reads one layer once gets a single lazy plan (the ATM and UPI
-    branches each upsert only their own channel, since the channel filter is
-    pushed below the upsert). A job that reads a layer several times (the fact
-    and the date dimension built from it, Customer 360) builds a ``shared``
-    lake: bronze rows and batch alerts are then written once, on first use, as
-    Parquet in the shared checkpoint folder, later layers scan those files
-    instead of repeating the feed scan and the upsert shuffle in every branch,
-    and lineage stays short if an executor is lost.
+    ``transactions`` names the columns that a job needs; only those and the version order travel through the upsert, for
+    both channels at once. A job that reads several layers builds a ``shared`` lake: the resolved lines are then
+    written once, in silver's narrow columns, to the shared checkpoint folder and every layer starts from there.
     """
 
     def __init__(self, resolved: DataFrame, shared: bool = False):
         self.resolved = resolved
         self.shared = shared
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self.shared else df
-
-    @cached_property
-    def bronze(self) -> DataFrame:
-        return self._keep(ingest.bronze_transactions(self.resolved), "bronze")
-
-    @property
-    def bronze_atm(self) -> DataFrame:
-        return ingest.split_by_channel(self.bronze)[0]
-
-    @property
-    def bronze_upi(self) -> DataFrame:
-        return ingest.split_by_channel(self.bronze)[1]
-
     @cached_property
-    def bronze_alerts(self) -> DataFrame:
-        return self._keep(ingest.batch_alerts(self.resolved), "bronze-alerts")
+    def lines(self) -> DataFrame:
+        """Accepted lines with what alerts and versions need, and silver's columns as ``txn``."""
+        fields = silver.transaction_fields()
+        rows = ingest.accepted(self.resolved).select(
+            "id", "txn_type", "Amount", "fraud_flags", "processedAt", "source_file", "file_time", "line_digest", "rejected",
+            F.struct(*[c.alias(name) for name, c in fields.items()]).alias("txn"))
+        return materialize(rows, "lake-lines") if self.shared else rows
+
+    def transactions(self, *columns: str, channel: str | None = None) -> DataFrame:
+        """Silver rows of both stored channels, or of one, with the named columns."""
+        rows = self.lines.filter(F.col("txn_type").isin(*([channel] if channel else config.STORED_CHANNELS)))
+        rows = rows.select("txn_type", "id", "file_time", "source_file", "line_digest",
+                           F.struct(*[F.col("txn")[c].alias(c) for c in columns]).alias("txn"))
+        return rows.groupBy("txn_type", "id").agg(F.max_by("txn", ingest.bronze_order()).alias("txn")).select("txn.*")
 
     @property
     def silver_atm(self) -> DataFrame:
-        return silver.silver_atm(self.bronze_atm)
+        return self.transactions(*silver.ATM_COLUMNS, channel="ATM")
 
     @property
     def silver_upi(self) -> DataFrame:
-        return silver.silver_upi(self.bronze_upi)
+        return self.transactions(*silver.UPI_COLUMNS, channel="UPI")
 
     @property
     def silver_alerts(self) -> DataFrame:
-        return silver.silver_alerts(self.bronze_alerts)
+        return silver.silver_alerts(ingest.batch_alerts(self.lines))
 
     @property
     def fact(self) -> DataFrame:
-        return gold.fact_transactions(self.silver_atm, self.silver_upi)
+        return gold.fact_transactions(self.transactions(*gold.FACT_COLUMNS, "channel", "payer_upi"))
 
     @property
     def fraud(self) -> DataFrame:
@@ -86,7 +77,7 @@ class Lake:
 
     @property
     def wh_dim_date(self) -> DataFrame:
-        return warehouse.dim_date(self.fact)
+        return warehouse.dim_date(self.transactions("txn_timestamp"))
 
 
 def build_lake(spark: SparkSession, folder: str, now: str = config.DEFAULT_RUN_TIME, shared: bool = False) -> Lake:
@@ -94,95 +85,109 @@ def build_lake(spark: SparkSession, folder: str, now: str = config.DEFAULT_RUN_T
 
 
 def silver_atm_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze ATM rows conformed into the silver ATM table."""
-    return build_lake(spark, folder).silver_atm
+    """Replace the silver ATM table with the conformed bronze ATM rows."""
+    return load_table(build_lake(spark, folder).silver_atm, "silver/ATMTransactions")
 
 
 def silver_upi_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze UPI rows conformed into the silver UPI table."""
-    return build_lake(spark, folder).silver_upi
+    """Replace the silver UPI table with the conformed bronze UPI rows."""
+    return load_table(build_lake(spark, folder).silver_upi, "silver/UPIEvents")
 
 
 def silver_alerts_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze batch alerts conformed into the silver alert table."""
-    return build_lake(spark, folder).silver_alerts
+    """Replace the silver alert table with the conformed batch alerts."""
+    return load_table(build_lake(spark, folder).silver_alerts, "silver/FraudAlerts")
 
 
 def gold_fact_transactions_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold transaction fact: silver ATM and UPI rows stacked."""
-    return build_lake(spark, folder).fact
+    """Replace the gold transaction fact: silver ATM and UPI rows stacked."""
+    return load_table(build_lake(spark, folder).fact, "gold/FactTransactions")
 
 
 def gold_fact_fraud_alerts_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold fraud alert fact: the silver alerts unchanged."""
-    return gold.fact_fraud_alerts(build_lake(spark, folder).silver_alerts)
+    """Replace the gold fraud alert fact: the silver alerts unchanged."""
+    return load_table(gold.fact_fraud_alerts(build_lake(spark, folder).silver_alerts), "gold/FactFraudAlerts")
 
 
 def gold_fraud_detection_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts per transaction and alert date with a count-based severity band."""
-    return build_lake(spark, folder).fraud
+    """Replace the gold fraud summary: alerts per transaction and alert date with a count-based severity band."""
+    return load_table(build_lake(spark, folder).fraud, "gold/FactFraudDetection")
 
 
 def gold_dim_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer ids seen in transactions."""
-    lake = build_lake(spark, folder)
-    return gold.dim_customer(lake.silver_atm, lake.silver_upi)
+    """Replace the gold customer dimension: customer ids seen in transactions."""
+    return load_table(gold.dim_customer(build_lake(spark, folder).transactions("customer_id")), "gold/DimCustomer")
+
+
+def load_account_dimension(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the gold account dimension twice: accounts alone, then account-owner pairs that widen its schema.
+
+    Returns the rows of the first and of the final write.
+    """
+    pairs = gold.dim_account_owner(transactions)
+    first = load_table(gold.dim_account(pairs), "gold/DimAccount")
+    return first, load_table(widen_schema(pairs, first.schema), "gold/DimAccount")
 
 
 def gold_dim_account_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Account-owner pairs after the schema-widening overwrite of the account dimension."""
-    lake = build_lake(spark, folder)
-    return gold.dim_account_widened(lake.silver_atm, lake.silver_upi)
+    """Replace the gold account dimension with account-owner pairs, keeping the first write's columns."""
+    pairs = materialize(build_lake(spark, folder).transactions("account_number", "customer_id").distinct(), "account-owners")
+    return load_account_dimension(pairs)[1]
 
 
 def gold_dim_timestamp_load(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct transaction timestamp."""
-    return gold.dim_timestamp(build_lake(spark, folder).fact)
+    """Replace the gold date dimension: one row per distinct transaction timestamp."""
+    return load_table(gold.dim_timestamp(build_lake(spark, folder).transactions("txn_timestamp")), "gold/DimDate")
 
 
 def surrogate_key_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Integer keys for customer ids: warehouse customers first, new ones after."""
-    lake = build_lake(spark, folder)
-    new_ids = gold.dim_customer(lake.silver_atm, lake.silver_upi)
+    new_ids = gold.dim_customer(build_lake(spark, folder).transactions("customer_id"))
     return gold.surrogate_keys(new_ids, read_table(spark, folder, "customer_dim").select(
         F.col("CustomerID").alias("customer_id")))
 
 
 def wh_dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse date dimension: dates that have a transaction."""
-    return build_lake(spark, folder).wh_dim_date
+    """Replace the warehouse date dimension: dates that have a transaction."""
+    return load_table(build_lake(spark, folder).wh_dim_date, "warehouse/DimDate")
 
 
 def wh_dim_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    lake = build_lake(spark, folder)
-    return warehouse.wh_dim_customer(gold.dim_customer(lake.silver_atm, lake.silver_upi))
+    """Replace the warehouse customer dimension with the gold one's rows."""
+    dim = gold.dim_customer(build_lake(spark, folder).transactions("customer_id"))
+    return load_table(warehouse.wh_dim_customer(dim), "warehouse/DimCustomer")
 
 
 def wh_dim_account_load(spark: SparkSession, folder: str) -> DataFrame:
-    lake = build_lake(spark, folder)
-    return warehouse.wh_dim_account(gold.dim_account(lake.silver_atm, lake.silver_upi))
+    """Replace the warehouse account dimension with the rows of the gold one's first write."""
+    dim = gold.dim_account(build_lake(spark, folder).transactions("account_number"))
+    return load_table(warehouse.wh_dim_account(dim), "warehouse/DimAccount")
 
 
 def wh_fact_transactions_load(spark: SparkSession, folder: str) -> DataFrame:
-    return build_lake(spark, folder).wh_fact
+    """Replace the warehouse transaction fact, with a date key in place of the timestamp."""
+    return load_table(build_lake(spark, folder).wh_fact, "warehouse/FactTransactions")
 
 
 def wh_fact_fraud_load(spark: SparkSession, folder: str) -> DataFrame:
-    return build_lake(spark, folder).wh_fraud
+    """Replace the warehouse fraud fact with the gold fraud summary."""
+    return load_table(build_lake(spark, folder).wh_fraud, "warehouse/FactFraudDetection")
 
 
 def wh_stg_account_load(spark: SparkSession, folder: str) -> DataFrame:
-    lake = build_lake(spark, folder)
-    return warehouse.stg_account(gold.dim_account_owner(lake.silver_atm, lake.silver_upi))
+    """Replace the account staging snapshot with the gold account-owner pairs."""
+    pairs = gold.dim_account_owner(build_lake(spark, folder).transactions("account_number", "customer_id"))
+    return load_table(warehouse.stg_account(pairs), "warehouse/StgAccount")
 
 
 def wh_stg_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    lake = build_lake(spark, folder)
-    return warehouse.stg_customer(gold.dim_customer(lake.silver_atm, lake.silver_upi))
+    """Replace the customer staging snapshot with the gold customer dimension."""
+    dim = gold.dim_customer(build_lake(spark, folder).transactions("customer_id"))
+    return load_table(warehouse.stg_customer(dim), "warehouse/StgCustomer")
 
 
 def calendar_dates(lake: Lake, activity: DataFrame) -> DataFrame:
-    return lake.fact.select(F.to_date("txn_timestamp").alias("d")).unionByName(
+    return lake.transactions("txn_timestamp").select(F.to_date("txn_timestamp").alias("d")).unionByName(
         activity.select(F.to_date("ActivityAtUtc").alias("d"))
     )
 
@@ -195,8 +200,7 @@ def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def wh_fact_transactions_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The declared transaction fact with channel, UPI handles and device."""
-    lake = build_lake(spark, folder)
-    return warehouse.wh_fact_transactions_wide(lake.silver_atm, lake.silver_upi)
+    return warehouse.wh_fact_transactions_wide(build_lake(spark, folder).transactions(*warehouse.WIDE_SOURCE))
 
 
 def wh_fact_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +215,7 @@ def conform_branch_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_activity_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer activity in the declared activity fact."""
+    """Replace the declared activity fact with the customer activity."""
     ensure_utc(spark)
-    return warehouse.conform_activity(read_table(spark, folder, "customer_activity"))
+    return load_table(warehouse.conform_activity(read_table(spark, folder, "customer_activity")),
+                      "warehouse/FactCustomerActivity")

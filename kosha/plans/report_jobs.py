@@ -12,6 +12,7 @@ from kosha.operators import gold, merges
 from kosha.plans.customer_jobs import activity_with_dates, monthly_flow, staged_customers
 from kosha.plans.ingest_jobs import run_time
 from kosha.plans.lake_jobs import build_lake, calendar_dates
+from kosha.sources.sinks import materialize
 from kosha.sources.tables import ensure_utc, read_table
 
 
@@ -23,7 +24,7 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     lake = build_lake(spark, folder, shared=True)
     customer_dim = read_table(spark, folder, "customer_dim")
     checks = [
-        ("DimCustomer", warehouse.wh_dim_customer(gold.dim_customer(lake.silver_atm, lake.silver_upi)), "CustomerID"),
+        ("DimCustomer", warehouse.wh_dim_customer(gold.dim_customer(lake.transactions("customer_id"))), "CustomerID"),
         ("DimCustomerCurrent", customer_dim.filter(F.col("IsActive") == 1), "CustomerID"),
         ("DimAccount", read_table(spark, folder, "account_dim"), "AccountNumber"),
         ("FactTransactions", lake.wh_fact, "TransactionID"),
@@ -54,9 +55,8 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values of the declared transaction fact that break its column rules."""
-    lake = build_lake(spark, folder, shared=True)
-    wide = warehouse.wh_fact_transactions_wide(lake.silver_atm, lake.silver_upi, keep=("_amount",))
-    return quality.column_violations(wide)
+    return quality.column_violations(warehouse.declared_transactions(
+        build_lake(spark, folder).transactions(*warehouse.WIDE_SOURCE)))
 
 
 # Reports --------------------------------------------------------------------------
@@ -64,13 +64,13 @@ def column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: ATM and UPI counts and values and the UPI share."""
-    lake = build_lake(spark, folder)
-    return analytics.customer_channel_mix(lake.silver_atm, lake.silver_upi)
+    return analytics.customer_channel_mix(build_lake(spark, folder).transactions("customer_id", "channel", "amount"))
 
 
 def atm_daily_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """Successful cash withdrawals per ATM and day, for cash planning."""
-    return analytics.atm_daily_withdrawals(build_lake(spark, folder).silver_atm)
+    return analytics.atm_daily_withdrawals(build_lake(spark, folder).transactions(
+        "atm_id", "txn_timestamp", "txn_type", "status", "amount", channel="ATM"))
 
 
 def alert_rollup_by_channel_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +80,9 @@ def alert_rollup_by_channel_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_event_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's transactions and activities as one numbered timeline."""
-    lake = build_lake(spark, folder)
-    return analytics.customer_event_timeline(lake.silver_atm, lake.silver_upi,
-                                             read_table(spark, folder, "customer_activity"))
+    txns = build_lake(spark, folder).transactions(
+        "customer_id", "txn_timestamp", "channel", "transaction_id", "amount", "txn_type")
+    return analytics.customer_event_timeline(txns, read_table(spark, folder, "customer_activity"))
 
 
 def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +123,7 @@ def approx_distinct_devices_per_customer(spark: SparkSession, folder: str) -> Da
 
 def approx_amount_quantiles_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount quantiles per channel, for threshold tuning."""
-    lake = build_lake(spark, folder)
-    amounts = lake.silver_atm.select("channel", "amount").unionByName(lake.silver_upi.select("channel", "amount"))
-    return sketches.amount_quantiles(amounts, "channel", "amount")
+    return sketches.amount_quantiles(build_lake(spark, folder).transactions("channel", "amount"), "channel", "amount")
 
 
 def approx_top_payees(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +140,7 @@ def customer_segment_clustering(spark: SparkSession, folder: str) -> DataFrame:
     lake = build_lake(spark, folder, shared=True)
     features = learning.customer_features(
         c360.customer_txn_agg(monthly_flow(lake)),
-        analytics.customer_channel_mix(lake.silver_atm, lake.silver_upi),
+        analytics.customer_channel_mix(lake.transactions("customer_id", "channel", "amount")),
         c360.customer_activity_agg(activity_with_dates(spark, folder, lake)),
     )
     return learning.segment_customers(features)
@@ -150,10 +148,8 @@ def customer_segment_clustering(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction scored against the customer's own history."""
-    lake = build_lake(spark, folder)
-    cols = ["transaction_id", "customer_id", "channel", "amount", "txn_timestamp"]
-    txns = lake.silver_atm.select(*cols).unionByName(lake.silver_upi.select(*cols))
-    return learning.anomaly_scores(txns)
+    return learning.anomaly_scores(materialize(build_lake(spark, folder).transactions(
+        "transaction_id", "customer_id", "channel", "amount", "txn_timestamp"), "scored-transactions"))
 
 
 # Star schema ----------------------------------------------------------------------
@@ -183,5 +179,5 @@ def star_fact_transaction_keys(spark: SparkSession, folder: str) -> DataFrame:
     branches = warehouse.conform_branches(read_table(spark, folder, "branches"))
     activity = read_table(spark, folder, "customer_activity")
     calendar = warehouse.dim_calendar(calendar_dates(lake, activity))
-    wide = warehouse.wh_fact_transactions_wide(lake.silver_atm, lake.silver_upi, keep=("_txn_timestamp",))
+    wide = warehouse.wh_fact_transactions_wide(lake.transactions(*warehouse.WIDE_SOURCE), keep=("_txn_timestamp",))
     return star.star_transactions(wide, versions, accounts, branches, calendar, run_time())

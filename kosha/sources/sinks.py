@@ -83,6 +83,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def load_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` of a new run and return its rows as stored.
+
+    Every run loads into a folder of its own, so a load never reads what it replaces and a failed one leaves the
+    tables of earlier runs as they were.
+    """
+    path = f"{new_run_folder(df.sparkSession, 'load')}/{name}"
+    table_overwrite(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Versioned tables -----------------------------------------------------------------
 
 
