@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kosha import config
 from kosha.operators import ingest, notifications
-from kosha.sources.sinks import load_table, publish_json_messages
+from kosha.sources.sinks import load_table, publish_json_messages, table_overwrite
 from kosha.sources.tables import ensure_utc, feed_lines, read_table
 from kosha.sources.workspace import new_run_folder
 
@@ -34,24 +34,34 @@ def resolved_lines(spark: SparkSession, folder: str, now: str = config.DEFAULT_R
     return ingest.resolve_lines(lines, run_time(now))
 
 
-def blob_event_router(spark: SparkSession, folder: str) -> DataFrame:
+def publish_blob_events(spark: SparkSession, folder: str, queue: str) -> DataFrame:
     """Turn blob-created notifications into ingest-queue messages and return them with the file's URL.
 
-    Each usable event publishes one ``{"blob_url": ...}`` message to the run's queue folder.
+    Each usable event appends one ``{"blob_url": ...}`` message to the ``queue`` folder.
     """
     ensure_utc(spark)
     routed = notifications.extract_blob_url(read_table(spark, folder, "file_events"))
-    publish_json_messages(notifications.blob_event_messages(routed), f"{new_run_folder(spark, 'queue')}/ingest")
+    publish_json_messages(notifications.blob_event_messages(routed), queue)
     return routed
 
 
-def ingest_message_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode queue messages into blob URL, container and blob name; the others go to the run's rejects, with a reason."""
+def blob_event_router(spark: SparkSession, folder: str) -> DataFrame:
+    """Route blob-created notifications to the run's own ingest queue."""
+    return publish_blob_events(spark, folder, f"{new_run_folder(spark, 'queue')}/ingest")
+
+
+def quarantine_ingest_messages(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
+    """Decode queue messages into blob URL, container and blob name; the others go to ``rejects``, with a reason."""
     ensure_utc(spark)
-    load_table(notifications.ingest_message_rejects(read_table(spark, folder, "ingest_messages")), "rejects/messages")
+    table_overwrite(notifications.ingest_message_rejects(read_table(spark, folder, "ingest_messages")), rejects)
     return decoded_messages(spark, folder)
 
 
+def ingest_message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode queue messages, with the undecodable ones in the run's own rejects."""
+    return quarantine_ingest_messages(spark, folder, f"{new_run_folder(spark, 'load')}/rejects/messages")
+
+
 def load_bronze(resolved: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
     """Write every output of an ingest run; ``write`` stores a frame under a table name and returns it as stored.
 

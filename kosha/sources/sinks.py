@@ -57,17 +57,18 @@ def publish_json_messages(df: DataFrame, path: str) -> None:
     json_messages(df).write.mode("append").text(path)
 
 
-def publish_json_array(df: DataFrame, path: str) -> None:
-    """Append the rows as one JSON array message; an empty frame publishes nothing.
+def publish_json_arrays(df: DataFrame, path: str, most: int = 1000) -> None:
+    """Publish the rows as JSON array messages of up to ``most`` rows, replacing what ``path`` held.
 
-    The array is assembled in one task, so callers bound the frame's size (a
-    stream bounds it with ``maxFilesPerTrigger``).
+    A retried batch therefore publishes once. An empty frame publishes nothing.
     """
-    arr = df.agg(
-        F.to_json(F.collect_list(F.struct(*df.columns)), {"ignoreNullFields": "false"}).alias("value"),
-        F.count(F.lit(1)).alias("n"),
-    ).filter(F.col("n") > 0).select("value")
-    arr.coalesce(1).write.mode("append").text(path)
+    if df.isEmpty():
+        return
+    row_no = F.monotonically_increasing_id()
+    columns = [F.col(c) for c in df.columns]
+    chunks = df.select(F.struct(*columns).alias("row"), F.floor(row_no / most).alias("chunk")).groupBy("chunk").agg(
+        F.to_json(F.collect_list("row"), {"ignoreNullFields": "false"}).alias("value"))
+    chunks.select("value").write.mode("overwrite").text(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

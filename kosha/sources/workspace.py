@@ -1,8 +1,8 @@
 """Where jobs keep the tables they write, and small file-system helpers.
 
 Intermediate and versioned tables go under the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``). When a session has none, as in a local
-run, one is made under the session's warehouse folder. Each run takes a fresh
+folder (``spark.checkpoint.dir``). A local session without one gets a folder
+under its warehouse. Each run takes a fresh
 sub-folder, so reruns never overwrite a table they are reading.
 """
 
@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for work tables: ``spark.checkpoint.dir`` when the
-    session names one, else ``<warehouse>/_checkpoints``."""
+    """The shared folder for work tables: ``spark.checkpoint.dir``, or ``<warehouse>/_checkpoints`` in a local session.
+
+    On a cluster the setting is needed, as executors do not see each other's local folders.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kosha import config
 from kosha.operators import ingest
 from kosha.operators.ingest import ALERT_COLUMNS, BRONZE_COLUMNS
-from kosha.sources.sinks import write_version
-from kosha.sources.landing import FEED_LAYOUTS, landed_lines
+from kosha.sources.landing import landed_lines
 from kosha.sources.tables import ensure_utc
-from kosha.streaming.upsert_log import UpsertLog
+from kosha.streaming.upsert_log import BatchLog, UpsertLog
+
 
 class FileIngestSinks:
     """Bronze tables written by the file-ingest stream under ``root``."""
@@ -30,16 +30,16 @@ class FileIngestSinks:
         self.root = root.rstrip("/")
         self.bronze = UpsertLog(f"{self.root}/bronze_transactions", ["txn_type", "id"], ingest.bronze_order())
         self.alerts = UpsertLog(f"{self.root}/bronze_alerts", ["id"], F.struct("file_time", "sourceFile", "amount"))
-        self.rejects = f"{self.root}/rejects"
-        self.metrics = f"{self.root}/ingest_metrics"
+        self.rejects = BatchLog(f"{self.root}/rejects")
+        self.metrics = BatchLog(f"{self.root}/ingest_metrics")
 
     def process(self, lines: DataFrame, batch_id: int, now: Column) -> None:
         resolved = ingest.resolve_lines(lines, now).persist()
         try:
             self.bronze.append(ingest.bronze_transactions(resolved, keep_digest=True), batch_id)
             self.alerts.append(ingest.batch_alerts(resolved, keep_file_time=True), batch_id)
-            write_version(ingest.reject_rows(resolved), self.rejects, batch_id)
-            write_version(ingest.ingest_metrics(resolved), self.metrics, batch_id)
+            self.rejects.append(ingest.reject_rows(resolved), batch_id)
+            self.metrics.append(ingest.ingest_metrics(resolved), batch_id)
         finally:
             resolved.unpersist()
 
@@ -52,17 +52,21 @@ class FileIngestSinks:
         return None if state is None else state.select(*ALERT_COLUMNS)
 
 
-def start_file_ingest(spark: SparkSession, landing: str, sinks_root: str, checkpoint: str,
-                      now: str = config.DEFAULT_RUN_TIME, max_files_per_trigger: int = 50,
+def start_line_ingest(lines: DataFrame, sinks_root: str, checkpoint: str, now: str = config.DEFAULT_RUN_TIME,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops after the files present."""
-    ensure_utc(spark)
+    """Ingest a stream of feed lines in the raw layout; with ``available_now`` it stops after the lines present."""
+    ensure_utc(lines.sparkSession)
     sinks = FileIngestSinks(sinks_root)
     now_col = F.lit(now).cast("timestamp")
-    writer = (
-        landed_lines(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream
-        .foreachBatch(lambda df, batch_id: sinks.process(df, batch_id, now_col))
+    writer = lines.writeStream.foreachBatch(lambda df, batch_id: sinks.process(df, batch_id, now_col)) \
         .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def start_file_ingest(spark: SparkSession, landing: str, sinks_root: str, checkpoint: str,
+                      now: str = config.DEFAULT_RUN_TIME, max_files_per_trigger: int = 50,
+                      available_now: bool = True) -> StreamingQuery:
+    """Ingest CSV files as they land under ``landing``."""
+    ensure_utc(spark)
+    return start_line_ingest(landed_lines(spark, landing, max_files_per_trigger=max_files_per_trigger), sinks_root, checkpoint,
+                             now, available_now)

@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from kosha import config
 from kosha.functions.parsing import category
 from kosha.operators import realtime
-from kosha.sources.sinks import json_messages, publish_json_array, read_latest, versions, write_version
+from kosha.sources.sinks import json_messages, publish_json_arrays
 from kosha.sources.tables import ensure_utc
-from kosha.streaming.upsert_log import UpsertLog
+from kosha.streaming.upsert_log import BatchLog, UpsertLog
 
 
 def _trigger(writer, available_now: bool):
@@ -35,17 +34,16 @@ class FraudSinks:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.alerts = UpsertLog(f"{self.root}/realtime_alerts", ["id"], F.struct("published_at", "event_id"))
-        self.notifications = f"{self.root}/notifications"
-        self.rejects = f"{self.root}/rejects"
+        self.notifications = BatchLog(f"{self.root}/notifications")
+        self.rejects = BatchLog(f"{self.root}/rejects")
 
     def process(self, events: DataFrame, batch_id: int, now: Column) -> None:
         decoded = realtime.decode_txn_events(events, now)
         scored = realtime.score_events(decoded, now).persist()
         try:
             self.alerts.append(realtime.realtime_alerts(scored), batch_id)
-            # At least once: a replayed batch rewrites the same notification folder.
-            write_version(json_messages(realtime.alert_notifications(scored)), self.notifications, batch_id)
-            write_version(realtime.txn_event_rejects(events), self.rejects, batch_id)
+            self.notifications.append(json_messages(realtime.alert_notifications(scored)), batch_id)
+            self.rejects.append(realtime.txn_event_rejects(events), batch_id)
         finally:
             scored.unpersist()
 
@@ -70,24 +68,24 @@ def start_fraud_stream(events: DataFrame, sinks_root: str, checkpoint: str, now:
 
 def hourly_alert_count_stream(events: DataFrame, now: Column) -> DataFrame:
     """Firing events per hour of ``txn_time`` and severity, each event id counted once."""
-    decoded = realtime.decode_txn_events(events, now).dropDuplicates(["event_id"])
-    scored = realtime.score_events(decoded, now)
-    return realtime.hourly_alert_counts(scored)
+    scored = realtime.score_events(realtime.decode_txn_events(events, now), now)
+    # Only events that fire a rule are remembered for telling redeliveries.
+    return realtime.hourly_alert_counts(scored.dropDuplicates(["event_id"]))
 
 
 def start_hourly_alert_counts(events: DataFrame, table_root: str, checkpoint: str,
                               now: str = config.DEFAULT_RUN_TIME, available_now: bool = True) -> StreamingQuery:
-    """Maintain the hourly counts; every batch writes the complete result as a new version."""
+    """Maintain the hourly counts; every batch writes the complete result."""
     ensure_utc(events.sparkSession)
     counts = hourly_alert_count_stream(events, F.lit(now).cast("timestamp"))
     writer = counts.writeStream.outputMode("complete") \
-        .foreachBatch(lambda df, bid: write_version(df, table_root, bid)) \
+        .foreachBatch(BatchLog(table_root).append) \
         .option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def hourly_alert_counts_result(spark: SparkSession, table_root: str, schema: StructType | None = None):
-    return read_latest(spark, table_root, schema)
+def hourly_alert_counts_result(spark: SparkSession, table_root: str) -> DataFrame | None:
+    return BatchLog(table_root).latest(spark)
 
 
 # High-value envelopes from silver ---------------------------------------------------
@@ -103,14 +101,14 @@ def high_value_envelope_stream(silver_atm: DataFrame, silver_upi: DataFrame) ->
 
 def start_high_value_stream(silver_atm: DataFrame, silver_upi: DataFrame, sink: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Publish each micro-batch's envelopes as one JSON array (nothing for an empty batch).
+    """Publish each micro-batch's envelopes as JSON arrays of up to a thousand; nothing for an empty batch.
 
-    The array of a batch is assembled in one task, so the sources bound a
-    batch with ``maxFilesPerTrigger``. A retried batch rewrites its own folder.
+    A retried batch replaces its own messages.
     """
+    log = BatchLog(sink.rstrip("/"))
+
     def publish(df: DataFrame, batch_id: int) -> None:
-        folder = f"{sink.rstrip('/')}/batch={batch_id:012d}"
-        publish_json_array(df, folder)
+        publish_json_arrays(df, log.folder(df.sparkSession, batch_id))
 
     writer = high_value_envelope_stream(silver_atm, silver_upi).writeStream.foreachBatch(publish) \
         .option("checkpointLocation", checkpoint)
@@ -124,7 +122,7 @@ def published_envelopes(spark: SparkSession, sink: str) -> DataFrame:
         "data:struct<transaction_id:string,customer_id:string,account_number:string,amount:double,"
         "txn_type:string,txn_timestamp:timestamp,status:string,atm_id:string,location:string>>>"
     )
-    msgs = spark.read.text(f"{sink.rstrip('/')}/batch=*/*.txt")
+    msgs = spark.read.text(f"{sink.rstrip('/')}/query-*/batch-*/*.txt")
     return msgs.select(F.explode(F.from_json("value", envelope)).alias("e")).select("e.*")
 
 
@@ -146,22 +144,23 @@ class BurstSinks:
     def __init__(self, root: str, threshold: int = 3):
         self.root = root.rstrip("/")
         self.threshold = threshold
-        self.windows = UpsertLog(f"{self.root}/windows", ["CustomerID", "window_start"], F.col("failures"))
-        self.alerts = f"{self.root}/alerts"
+        keys = ["CustomerID", "window_start"]
+        self.windows = UpsertLog(f"{self.root}/windows", keys, F.col("failures"))
+        self.alerts = BatchLog(f"{self.root}/alerts")
 
     def process(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
-        self.windows.append(updated, batch_id)
-        bursts = updated.filter(F.col("failures") >= self.threshold)
-        earlier = [v for v in self._alert_batches(spark) if v < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*[f"{self.alerts}/v={v:012d}" for v in earlier]).select(
-                "CustomerID", "window_start")
-            bursts = bursts.join(seen, ["CustomerID", "window_start"], "left_anti")
-        write_version(bursts, self.alerts, batch_id)
-
-    def _alert_batches(self, spark: SparkSession) -> list[int]:
-        return versions(spark, self.alerts)
+        updated = updated.persist()
+        try:
+            # A window alerts in the batch that brings it to the threshold, so its earlier count tells whether it has.
+            before = self.windows.current(spark, but=batch_id)
+            bursts = updated.filter(F.col("failures") >= self.threshold)
+            if before is not None:
+                bursts = bursts.join(before.filter(F.col("failures") >= self.threshold), ["CustomerID", "window_start"], "left_anti")
+            self.alerts.append(bursts, batch_id)
+            self.windows.append(updated, batch_id)
+        finally:
+            updated.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         state = self.windows.current(spark)

@@ -1,9 +1,12 @@
-"""A keyed table maintained by a stream: each micro-batch appends its rows as one
-folder, and readers take the newest row per key (merge on read).
+"""Tables maintained by streams: each micro-batch writes its rows as one folder.
 
-A micro-batch therefore writes only its own rows, never the whole table, and a
-retried batch rewrites the same folder with the same rows, so sinks are
-idempotent per batch id.
+A folder belongs to a query and a batch number. A retried batch replaces its own
+folder, and a stream restarted with a new checkpoint, whose numbers begin again at
+0, gets folders of its own, so neither loses or repeats rows.
+
+Readers of a keyed table take the newest row per key (merge on read). Now and then
+a batch also writes the table's state so far; readers then start from there and
+never read more than that and the few batches since.
 """
 
 from __future__ import annotations
@@ -12,34 +15,78 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from kosha.operators.upsert import keyed_upsert
-from kosha.sources.sinks import version_folder, versions, write_version
+from kosha.sources.workspace import is_complete, list_subfolders
+
+BATCHES_PER_STATE = 20
+
+
+def _query_id(spark: SparkSession) -> str:
+    """The id of the streaming query whose batch is being processed; it lives as long as the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
 
 
 @dataclass
-class UpsertLog:
+class BatchLog:
+    """Rows appended by micro-batches under ``root``."""
+
     root: str
+
+    def _queries(self, spark: SparkSession) -> list[str]:
+        return [name for name in list_subfolders(spark, self.root) if name.startswith("query-")]
+
+    def folder(self, spark: SparkSession, batch_id: int) -> str:
+        """Where this query's batch is written. Queries are numbered in the order they first wrote."""
+        known, own = self._queries(spark), _query_id(spark)
+        name = next((q for q in known if q.endswith(own)), f"query-{len(known):06d}-{own}")
+        return f"{self.root}/{name}/batch-{batch_id:012d}"
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.folder(df.sparkSession, batch_id))
+
+    def folders(self, spark: SparkSession) -> list[str]:
+        """Complete batches, oldest first."""
+        found = [f"{self.root}/{q}/{b}" for q in self._queries(spark) for b in list_subfolders(spark, f"{self.root}/{q}")]
+        return [f for f in found if "/batch-" in f and is_complete(spark, f)]
+
+    def rows(self, spark: SparkSession) -> DataFrame | None:
+        """Every row of every batch; None before the first."""
+        folders = self.folders(spark)
+        return spark.read.parquet(*folders) if folders else None
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of the newest batch, for streams that write their complete result each time."""
+        folders = self.folders(spark)
+        return spark.read.parquet(folders[-1]) if folders else None
+
+
+@dataclass
+class UpsertLog(BatchLog):
+    """A keyed table: the row with the greatest ``order`` counts for each key."""
+
     keys: Sequence[str]
     order: Column | str
 
+    def _parts(self, spark: SparkSession) -> list[str]:
+        """The newest state and the batches that it lacks."""
+        folders = self.folders(spark)
+        states = [s for s in list_subfolders(spark, f"{self.root}/states") if is_complete(spark, f"{self.root}/states/{s}")]
+        if not states:
+            return folders
+        seen = int(states[-1].removeprefix("after-"))
+        return [f"{self.root}/states/{states[-1]}", *folders[seen:]]
+
     def append(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows (skipped when that batch already completed)."""
-        write_version(df, self.root, batch_id)
-
-    def batches(self, spark: SparkSession) -> list[int]:
-        return versions(spark, self.root)
-
-    def raw(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame | None:
-        paths = [version_folder(self.root, v) for v in self.batches(spark)]
-        if not paths:
-            return spark.createDataFrame([], schema) if schema is not None else None
-        return spark.read.parquet(*paths)
-
-    def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame | None:
-        """The table's state: one row per key, the greatest by ``order``."""
-        rows = self.raw(spark, schema)
-        if rows is None:
-            return None
-        return keyed_upsert(rows, list(self.keys), self.order)
+        super().append(df, batch_id)
+        spark = df.sparkSession
+        # The batch just written may be retried, so a state covers only those before it.
+        done = len(self.folders(spark)) - 1
+        if done and done % BATCHES_PER_STATE == 0:
+            self.current(spark, but=batch_id).write.mode("overwrite").parquet(f"{self.root}/states/after-{done:012d}")
+
+    def current(self, spark: SparkSession, but: int | None = None) -> DataFrame | None:
+        """The table's state, without this query's batch ``but`` if given; None if there is no batch."""
+        left_out = None if but is None else self.folder(spark, but)
+        parts = [p for p in self._parts(spark) if p != left_out]
+        return keyed_upsert(spark.read.parquet(*parts), list(self.keys), self.order) if parts else None

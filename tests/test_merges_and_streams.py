@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kosha.operators import ingest, merges
 from kosha.sources.landing import csv_txn_scan
+from kosha.sources import landing as landing_files
 from kosha.streaming import file_ingest
 
 
@@ -91,8 +92,8 @@ def _write_csv(path, header, rows, landed):
 def test_file_stream_restart_and_redelivery_equal_batch(spark):
     work = tempfile.mkdtemp(prefix="kosha-stream-test-", dir="/tmp")
     landing = f"{work}/landing"
-    atm_header = file_ingest.FEED_LAYOUTS["atm"]
-    for layout in file_ingest.FEED_LAYOUTS:
+    atm_header = landing_files.FEED_LAYOUTS["atm"]
+    for layout in landing_files.FEED_LAYOUTS:
         os.makedirs(f"{landing}/{layout}", exist_ok=True)
     day1, day3 = dt.datetime(2025, 4, 4, 5, 0), dt.datetime(2025, 4, 6, 5, 0)
     first = [["T1", "C1", "0001", "BR00001-A1", "25000", "WITHDRAWAL", "SUCCESS", "PUNE", "2025-04-03 10:00:00"],
@@ -137,9 +138,9 @@ def test_blob_events_publish_messages_and_bad_messages_are_quarantined(spark, sf
 def test_landed_file_names_keep_spaces_and_plus_signs(spark):
     work = tempfile.mkdtemp(prefix="kosha-landing-test-", dir="/tmp")
     landing = f"{work}/landing"
-    for layout in file_ingest.FEED_LAYOUTS:
+    for layout in landing_files.FEED_LAYOUTS:
         os.makedirs(f"{landing}/{layout}", exist_ok=True)
-    header = file_ingest.FEED_LAYOUTS["upi"]
+    header = landing_files.FEED_LAYOUTS["upi"]
     row = ["9", "E9", "C1", "0001", "a@x", "b@y", "D1", "PUNE", "10", "UPI", "SUCCESS", "2025-04-03T10:00:00"]
     _write_csv(f"{landing}/upi/incoming/2025/04/03/UPI txn+extra_1.csv", header, [row], dt.datetime(2025, 4, 4, 5, 0))
     lines = csv_txn_scan(spark, landing).collect()
