@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("atm_rows", "upi_rows", "other_rows", "file_events", "ingest_messages", "txn_events",
-          "customer_snapshots", "account_snapshots", "customer_dim", "account_dim", "customer_activity", "branches")
+          "customer_snapshots", "account_snapshots", "customer_dim", "account_dim", "customer_activity", "branches",
+          "account_balances")
 
 
 def data_root() -> str:
