@@ -94,7 +94,9 @@ def scan_history(versions: DataFrame, ledger: str, path_col: str = "path", text_
         "blob", F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), order[F.col("rule")].alias("kind_no"), s["stop"].alias("stop"),
             F.col("rule").alias("kind"))).alias("spans"))
-    by_blob = found.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    # Written down, so that the join below can split a text that very many paths hold.
+    by_blob = materialize(found.groupBy("blob").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")), "blob-findings")
     none = F.array().cast("array<struct<start:int,kind_no:int,stop:int,kind:string>>")
     return paths.join(by_blob, "blob", "left").select(
         F.col("path").alias(path_col), F.coalesce("spans", none).alias("spans"))
