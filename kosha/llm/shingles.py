@@ -8,7 +8,7 @@ taken in slices that end at white space, which bounds memory for long ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -76,7 +76,7 @@ def _slices(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
-def word_hashes(texts: list[bytes | None]) -> Iterator[np.ndarray]:
+def word_hashes(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order; a null text has none."""
     group: list[bytes] = []
     size = 0

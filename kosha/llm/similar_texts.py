@@ -42,8 +42,10 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
-    return column.cast(pa.large_binary()).to_pylist()
+def _texts(column: pa.Array) -> Iterator[bytes | None]:
+    """Texts as bytes, a few at a time, as a batch may hold very long ones."""
+    for at in range(0, len(column), 128):
+        yield from column.slice(at, 128).cast(pa.large_binary()).to_pylist()
 
 
 def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
