@@ -166,6 +166,12 @@ def _least_shared(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
+def _may_be_similar(parity: str, other: str, n: Column, m: Column, percent: int) -> Column:
+    """Whether the parity bits of two sets of sizes n and m differ in no more places than similar sets can."""
+    differ = sum(F.bit_count(F.col(parity)[i].bitwiseXOR(F.col(other)[i])) for i in range(16))
+    return differ <= n + m - 2 * _least_shared(n, m, percent)
+
+
 def _in_pair_prefix(percent: int, x: str, y: str) -> Column:
     """Whether a shared shingle lies in both prefixes that this pair of sizes needs."""
     n, m = _size(x), _size(y)
@@ -211,17 +217,8 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
         "shingle", "id", "tag", F.first("id").over(in_order).alias("typical"), F.first("tag").over(in_order).alias("typical_tag"),
         F.lead("id").over(in_order).alias("next")).filter("typical <> id or next is not null").drop("next"), "shared-shingles")
 
-    def may_be_similar(pairs: DataFrame) -> DataFrame:
-        """Drop pairs whose parity bits differ in more places than similar sets can."""
-        x, y = ((F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("parity").alias(f"parity_{i}")) for i in "ab")
-        both = pairs.join(classes.select(*x), "a").join(classes.select(*y), "b")
-        differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0),
-                             lambda n, bits: n + bits)
-        most = F.col("n_a") + F.col("n_b") - 2 * _least_shared(F.col("n_a"), F.col("n_b"), percent)
-        return both.filter(differ <= most).select("a", "b")
-
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = materialize(may_be_similar(pairs), f"{name}-pairs")
+        pairs = materialize(pairs, f"{name}-pairs")
         wanted = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{name}-ids")
         texts = materialize(d.join(wanted, "id").dropDuplicates(["id"]), f"{name}-texts")
         left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -231,7 +228,9 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     tried = materialize(_candidates(posts.filter("typical <> id").filter(_in_pair_prefix(percent, "tag", "typical_tag")),
                                     "id", "typical", "tag", "typical_tag"), "typical-candidates")
-    links = similar(tried, "typical")
+    x, y = ([F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("parity").alias(f"parity_{i}")] for i in "ab")
+    links = similar(tried.join(classes.select(*x), "a").join(classes.select(*y), "b").filter(
+        _may_be_similar("parity_a", "parity_b", F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "typical")
     groups = connected_components(links, "a", "b")
 
     # Under each shingle, only texts outside its most common component meet all others.
@@ -240,12 +239,15 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
         .select("shingle", "id", "tag", F.coalesce("component", "id").alias("label")), "labelled-shingles")
     common = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows")).groupBy("shingle").agg(
         F.max_by("label", F.struct("rows", "label")).alias("common"), F.count(F.lit(1)).alias("labels"))
-    mixed = labelled.join(common.filter("labels > 1"), "shingle")
+    mixed = materialize(labelled.join(common.filter("labels > 1"), "shingle").join(classes.select("id", "parity"), "id"),
+                        "mixed-shingles")
     outside = mixed.filter("label <> common").select(
-        "shingle", F.col("id").alias("other"), F.col("tag").alias("other_tag"), F.col("label").alias("other_label"))
+        "shingle", F.col("id").alias("other"), F.col("tag").alias("other_tag"), F.col("label").alias("other_label"),
+        F.col("parity").alias("other_parity"))
     met = outside.join(mixed, "shingle").filter(
         (F.col("label") != F.col("other_label")) & ((F.col("label") == F.col("common")) | (F.col("id") < F.col("other")))
-    ).filter(_in_pair_prefix(percent, "tag", "other_tag"))
+    ).filter(_in_pair_prefix(percent, "tag", "other_tag")).filter(
+        _may_be_similar("parity", "other_parity", _size("tag"), _size("other_tag"), percent))
     more = similar(_candidates(met, "id", "other", "tag", "other_tag").join(tried, ["a", "b"], "left_anti"), "remaining")
     found = connected_components(groups.toDF("a", "b").union(more), "a", "b") if more.take(1) else groups
 
