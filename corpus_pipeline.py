@@ -24,8 +24,10 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those whose language is in doubt."""
-    found = predict_language(docs, fit_document_languages(docs), keep=tuple(docs.columns))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = predict_language(docs, fit_document_languages(docs))
+    doubtful = materialize(found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)).select(
+        "doc_id").distinct(), "documents-without-language")
+    return docs.join(doubtful, "doc_id", "left_anti").select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
