@@ -22,6 +22,8 @@ shingles two sets differ in, which rules out most pairs that are not similar.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -172,10 +174,10 @@ def _may_be_similar(parity: str, other: str, n: Column, m: Column, percent: int)
     return differ <= n + m - 2 * _least_shared(n, m, percent)
 
 
-def _in_pair_prefix(percent: int, x: str, y: str) -> Column:
-    """Whether a shared shingle lies in both prefixes that this pair of sizes needs."""
+def _in_pair_prefix(percent: int, x: str, y: str, k: Column) -> Column:
+    """Whether a shared shingle lies in both prefixes of which this pair of sizes must share ``k`` shingles."""
     n, m = _size(x), _size(y)
-    room = F.least(_k(x), _k(y)) - _least_shared(n, m, percent) - 1
+    room = k - _least_shared(n, m, percent) - 1
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (_place(x) <= n + room) & (_place(y) <= m + room)
 
 
@@ -218,7 +220,9 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
         F.lead("id").over(in_order).alias("next")).filter("typical <> id or next is not null").drop("next"), "shared-shingles")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = materialize(pairs, f"{name}-pairs")
+        x, y = ([F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("parity").alias(f"parity_{i}")] for i in "ab")
+        pairs = materialize(pairs.join(classes.select(*x), "a").join(classes.select(*y), "b").filter(
+            _may_be_similar("parity_a", "parity_b", F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), f"{name}-pairs")
         wanted = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{name}-ids")
         texts = materialize(d.join(wanted, "id").dropDuplicates(["id"]), f"{name}-texts")
         left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -226,11 +230,10 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
         return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(
             _similar(words, percent), f"a {kind}, b {kind}"), f"{name}-links")
 
-    tried = materialize(_candidates(posts.filter("typical <> id").filter(_in_pair_prefix(percent, "tag", "typical_tag")),
+    tried = materialize(_candidates(posts.filter("typical <> id").filter(
+        _in_pair_prefix(percent, "tag", "typical_tag", F.least(_k("tag"), _k("typical_tag")))),
                                     "id", "typical", "tag", "typical_tag"), "typical-candidates")
-    x, y = ([F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("parity").alias(f"parity_{i}")] for i in "ab")
-    links = similar(tried.join(classes.select(*x), "a").join(classes.select(*y), "b").filter(
-        _may_be_similar("parity_a", "parity_b", F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "typical")
+    links = similar(tried, "typical")
     groups = connected_components(links, "a", "b")
 
     # Under each shingle, only texts outside its most common component meet all others.
@@ -239,16 +242,20 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
         .select("shingle", "id", "tag", F.coalesce("component", "id").alias("label")), "labelled-shingles")
     common = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows")).groupBy("shingle").agg(
         F.max_by("label", F.struct("rows", "label")).alias("common"), F.count(F.lit(1)).alias("labels"))
-    mixed = materialize(labelled.join(common.filter("labels > 1"), "shingle").join(classes.select("id", "parity"), "id"),
-                        "mixed-shingles")
-    outside = mixed.filter("label <> common").select(
-        "shingle", F.col("id").alias("other"), F.col("tag").alias("other_tag"), F.col("label").alias("other_label"),
-        F.col("parity").alias("other_parity"))
+    # Here a pair is taken where it first shares a shingle. If the last few shingles that a text has in common with others
+    # hold one that the other text has there too, the pair was met before, which spares most repetitions.
+    in_text = Window.partitionBy("id", _size("tag")).orderBy("tag")
+    last = [f"last_{i}" for i in (1, 2, 3)]
+    mixed = materialize(labelled.join(common.filter("labels > 1"), "shingle").drop("labels").withColumns(
+        {name: F.lag("shingle", i).over(in_text) for i, name in enumerate(last, 1)}), "mixed-shingles")
+    outside = mixed.filter("label <> common").drop("common").withColumnsRenamed(
+        {c: f"other_{c}" for c in ("id", "tag", "label", *last)})
+    met_before = reduce(or_, [F.coalesce(F.col(a) == F.col(f"other_{b}"), F.lit(False)) for a in last for b in last])
     met = outside.join(mixed, "shingle").filter(
-        (F.col("label") != F.col("other_label")) & ((F.col("label") == F.col("common")) | (F.col("id") < F.col("other")))
-    ).filter(_in_pair_prefix(percent, "tag", "other_tag")).filter(
-        _may_be_similar("parity", "other_parity", _size("tag"), _size("other_tag"), percent))
-    more = similar(_candidates(met, "id", "other", "tag", "other_tag").join(tried, ["a", "b"], "left_anti"), "remaining")
+        (F.col("label") != F.col("other_label")) & ((F.col("label") == F.col("common")) | (F.col("id") < F.col("other_id")))
+        & ~met_before & _in_pair_prefix(percent, "tag", "other_tag", F.lit(1)))
+    pairs = met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+    more = similar(pairs.join(tried, ["a", "b"], "left_anti"), "remaining")
     found = connected_components(groups.toDF("a", "b").union(more), "a", "b") if more.take(1) else groups
 
     named = classes.select("set_key", F.col("id").alias("node")).join(found, "node", "left").select(
