@@ -1,6 +1,7 @@
 """What loads store, odd messages, groups of long chains and streams that start again. All rows are made up."""
 
 import datetime as dt
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ AT = dt.datetime(2025, 5, 1)
 
 def test_chains_of_any_length_are_one_group(spark):
     for n in (80, 1000):
-        order = [1, *range(n, 1, -1)]  # neighbours along the chain differ least in id, the smallest stands at one end
+        order = [1, *range(n, 1, -1)]  # the smallest id stands at one end, so its label has the longest way
         rows = [(f"{c:05d}", f"k{i}") for i, pair in enumerate(zip(order, order[1:])) for c in pair]
         got = graphs.connected_groups(spark.createDataFrame(rows, "c string, k string"), "c", "k").collect()
         assert {tuple(r)[1:] for r in got} == {("00001", n, n - 1)} and len(got) == n
@@ -123,4 +124,5 @@ def test_stream_tables_neither_lose_nor_repeat_rows(spark, monkeypatch):
     assert BatchLog(f"{root}/queue").rows(spark) is None
     for _ in range(2):
         publish_json_arrays(rows(("a", 1), ("b", 2)), folder)
-    assert [r.value for r in spark.read.text(folder).collect()] == ['[{"k":"a","v":1},{"k":"b","v":2}]'] or spark.read.text(folder).count() == 2
+    sent = [row for message in spark.read.text(folder).collect() for row in json.loads(message.value)]
+    assert sorted(sent, key=str) == [{"k": "a", "v": 1}, {"k": "b", "v": 2}]
