@@ -194,8 +194,9 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     Two texts link when 100 * |intersection| >= ``percent`` * |union| of their shingle sets; ``component_id``
     is the smallest id reachable by links. A text of fewer than ``words`` words is one shingle; a null text
-    or one without words has none and is its own component. Ids should be unique: rows that repeat one
-    with the same text are linked, but if their texts differ, links of only one of them are looked for. A row with a null id comes back with a null component unless it has copies with an id.
+    or one without words has none and is its own component. A row with a null id comes back with a null
+    component unless it has copies with an id. Ids should be unique: rows that repeat one with the same text are
+    linked, but if their texts differ, links of only one of them are looked for.
     Columns other than the two named are ignored.
     """
     d = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
