@@ -38,6 +38,8 @@ from kosha.sources.sinks import materialize
 SKETCH_BITS = 18
 _CHUNKS = 64
 MOST_SHARED = 4
+#: Characters of ids that are broadcast at most, about a million ids.
+MOST_BROADCAST = 8_000_000
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -225,7 +227,10 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
         pairs = materialize(pairs.join(classes.select(*x), "a").join(classes.select(*y), "b").filter(
             _may_be_similar("parity_a", "parity_b", F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), f"{name}-pairs")
         wanted = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{name}-ids")
-        texts = materialize(d.join(wanted, "id").dropDuplicates(["id"]), f"{name}-texts")
+        # Up to this size the ids go to where the texts are; beyond it, texts and ids are shuffled together.
+        size = wanted.agg(F.coalesce(F.sum(F.length(F.col("id").cast("string"))), F.lit(0))).first()[0]
+        texts = materialize(d.join(F.broadcast(wanted) if size <= MOST_BROADCAST else wanted, "id").dropDuplicates(["id"]),
+                            f"{name}-texts")
         left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         both = left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(
@@ -246,7 +251,7 @@ def similar_text_components(docs: DataFrame, id_col: str = "doc_id", text_col: s
     # Here a pair is taken where it first shares a shingle. If the last few shingles that a text has in common with others
     # hold one that the other text has there too, the pair was met before, which spares most repetitions.
     in_text = Window.partitionBy("id", _size("tag")).orderBy("tag")
-    last = [f"last_{i}" for i in (1, 2, 3)]
+    last = [f"last_{i}" for i in (1, 2)]
     mixed = materialize(labelled.join(common.filter("labels > 1"), "shingle").drop("labels").withColumns(
         {name: F.lag("shingle", i).over(in_text) for i, name in enumerate(last, 1)}), "mixed-shingles")
     outside = mixed.filter("label <> common").drop("common").withColumnsRenamed(
