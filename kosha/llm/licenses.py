@@ -6,13 +6,16 @@ threshold's share of their distinct bigrams together. That bounds sizes: a
 passage must have between t / (2 - t) and (2 - t) / t times the template's bigrams,
 and the document as a whole must hold enough of them. Only templates
 within these bounds are compared, and only around the places that share bigrams.
+
+Licences of one family differ in few words, so each has templates of its own and
+a passage goes to the nearest.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping
-from math import ceil
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.8
 _WORD = re.compile(r"[^\W_]+")
 
-# The notices by which works usually name their licence, and the full text of two short licences.
-TEMPLATES = {
+# The notices by which works usually name their licence.
+NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -44,13 +47,67 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
         " any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License version 3 as published by the Free Software Foundation.",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)"
+        " any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License version 2 as published by the Free Software Foundation.",
+    ),
+    "GPL-1.0": (
+        "This work is licensed under the GNU General Public License, version 1.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License as published by the Free Software Foundation; either version 1 of the License, or (at your option)"
+        " any later version.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+        " any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General"
+        " Public License version 3 as published by the Free Software Foundation.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option)"
+        " any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option)"
+        " any later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option)"
+        " any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option)"
+        " any later version.",
+    ),
+    "LGPL-2.0": (
+        "This work is licensed under the GNU Library General Public License, version 2.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)"
+        " any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Library General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)"
+        " any later version.",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
     "BSD-3-Clause": ("Released under the BSD 3-Clause License.",),
     "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use"
+        " this file except in compliance with the License.",
+    ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -63,6 +120,42 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-3.0": (
+        "Licensed under CC BY 3.0.",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    ),
+    "CC-BY-SA-3.0": (
+        "Licensed under CC BY-SA 3.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    ),
+    "CC-BY-NC-3.0": (
+        "Licensed under CC BY-NC 3.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.",
+    ),
+    "CC-BY-ND-3.0": (
+        "Licensed under CC BY-ND 3.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.",
+    ),
+    "CC-BY-NC-SA-3.0": (
+        "Licensed under CC BY-NC-SA 3.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+    ),
+    "CC-BY-NC-ND-3.0": (
+        "Licensed under CC BY-NC-ND 3.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.",
+    ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
         " granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -70,6 +163,18 @@ TEMPLATES = {
 }
 
 
+def _with_full_texts(notices: Mapping[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    """The notices and, after them, the texts in ``license_texts``, whose files are named for their licences."""
+    out = dict(notices)
+    for file in sorted(resources.files("kosha.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt")
+        out[name] = (*out.get(name, ()), file.read_text(encoding="utf-8"))
+    return out
+
+
+TEMPLATES = _with_full_texts(NOTICES)
+
+
 def dice(a: set, b: set) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
 
@@ -80,13 +185,17 @@ class Templates:
     def __init__(self, templates: Mapping[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
         self.words: dict[str, int] = {}
-        self.parts = []
+        self.names, lengths, owns = [], [], []
         for name, texts in templates.items():
             for text in texts:
-                ids = [self.words.setdefault(w, len(self.words) + 1) for w in _WORD.findall(text.lower())]
-                pairs = np.unique(np.array(ids[:-1], dtype=np.int64) << 32 | np.array(ids[1:], dtype=np.int64))
-                self.parts.append((name, pairs, len(ids) - 1))
-        self.pairs = np.unique(np.concatenate([p for _, p, _ in self.parts]))
+                ids = np.array([self.words.setdefault(w, len(self.words) + 1) for w in _WORD.findall(text.lower())], np.int64)
+                self.names.append(name)
+                lengths.append(len(ids) - 1)
+                owns.append(np.unique(ids[:-1] << 32 | ids[1:]))
+        self.pairs = np.unique(np.concatenate(owns))
+        self.holds = np.stack([np.isin(self.pairs, own) for own in owns], axis=1)  # by bigram and template
+        self.sizes, self.lengths = np.array([len(own) for own in owns]), np.array(lengths)
+        self.shortest = np.ceil(threshold / (2 - threshold) * self.sizes)
 
     def matches(self, text: str) -> list[tuple[str, float, int, int]]:
         """(licence, score, first word, word after the last) of the best passage for each licence.
@@ -96,47 +205,53 @@ class Templates:
         words = _WORD.findall(text.lower())
         ids = np.fromiter((self.words.get(w, 0) for w in words), np.int64, len(words))
         pairs = ids[:-1] << 32 | ids[1:]
-        hits = np.flatnonzero(np.isin(pairs, self.pairs)) if len(pairs) else pairs
-        best: dict[str, tuple[float, int, int]] = {}
-        for name, own, length in self.parts:
-            t = self.threshold
-            shortest = ceil(t / (2 - t) * len(own))
-            if len(hits) < shortest or len(pairs) < shortest:
-                continue
-            places = hits[np.isin(pairs[hits], own)]
-            if len(np.unique(pairs[places])) < shortest:
-                continue
-            score = self._best_passage(words, pairs, places, own, length)
-            if score and score[0] >= t and score > best.get(name, (0.0, 0, 0)):
-                best[name] = score
-        kept: list[tuple[str, float, int, int]] = []
-        for name, (score, start, stop) in sorted(best.items(), key=lambda b: (-b[1][0], b[0])):
-            if all(stop <= k[2] or k[3] <= start for k in kept):
-                kept.append((name, score, start, stop))
-        return kept
-
-    def _best_passage(self, words: list[str], pairs: np.ndarray, places: np.ndarray, own: np.ndarray, length: int
-                      ) -> tuple[float, int, int] | None:
-        """The passage from one shared bigram to another that scores highest; both ends of a best one are shared."""
-        t, known = self.threshold, set(own.tolist())
-        longest = int((2 - t) / t * length) + 1
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        hit = self.pairs[at] == pairs
+        near = np.flatnonzero(self.holds[np.unique(at[hit])].sum(axis=0) >= self.shortest)
+        if not hit.any() or not len(near):
+            return []
+        others: dict[str, int] = {}
+        for i in np.flatnonzero(ids == 0).tolist():
+            ids[i] = len(self.words) + 1 + others.setdefault(words[i], len(others))
+        earlier = _earlier(ids[:-1] << 32 | ids[1:])
+        found = []
+        for n in near.tolist():
+            free = np.ones(len(words), dtype=bool)
+            for score, size, start, stop in sorted(self._passages(n, hit & self.holds[at, n], earlier)):
+                if free[start:stop].all():
+                    free[start:stop] = False
+                    found.append((score, size, self.names[n], start, stop))
+        best: dict[str, tuple[str, float, int, int]] = {}
+        owner = np.zeros(len(words), dtype=np.int64)
+        number = {name: i for i, name in enumerate(self.names, 1)}
+        for score, _, name, start, stop in sorted(found):
+            taken = owner[start:stop]
+            if not ((taken != 0) & (taken != number[name])).any():
+                taken[:] = number[name]
+                best.setdefault(name, (name, -score, start, stop))
+        return list(best.values())
+
+    def _passages(self, n: int, shared: np.ndarray, earlier: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
+        """(-score, -words, start, stop) of the best passage from each shared bigram, if it reaches the threshold."""
+        places = np.flatnonzero(shared)
+        longest = int((2 - self.threshold) / self.threshold * self.lengths[n]) + 1
         stop = np.searchsorted(places, places + longest)
-        enough = np.flatnonzero(stop - np.arange(len(places)) >= ceil(t / (2 - t) * len(own)))
-        best = None
-        for first in enough.tolist():
-            seen: set[tuple[str, str]] = set()
-            shared: set[int] = set()
-            begin = int(places[first])
-            last = int(places[stop[first] - 1])
-            for at in range(begin, last + 1):
-                seen.add((words[at], words[at + 1]))
-                pair = int(pairs[at])
-                if pair in known:
-                    shared.add(pair)
-                    score = 2 * len(shared) / (len(seen) + len(own))
-                    if best is None or score > best[0]:
-                        best = (score, begin, at + 2)
-        return best
+        for first in np.flatnonzero(stop - np.arange(len(places)) >= self.shortest[n]).tolist():
+            begin, end = int(places[first]), int(places[stop[first] - 1]) + 1
+            new = earlier[begin:end] < begin
+            score = 2 * np.cumsum(new & shared[begin:end]) / (np.cumsum(new) + self.sizes[n])
+            last = int(np.argmax(score))
+            if score[last] >= self.threshold:
+                yield -float(score[last]), -last - 2, begin, begin + last + 2
+
+
+def _earlier(pairs: np.ndarray) -> np.ndarray:
+    """For each bigram, the last place before it that has the same one, or -1."""
+    order = np.argsort(pairs, kind="stable")
+    same = pairs[order[1:]] == pairs[order[:-1]]
+    out = np.full(len(pairs), -1)
+    out[order[1:][same]] = order[:-1][same]
+    return out
 
 
 def _scan(templates: Templates) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -120,3 +120,21 @@ def test_a_license_has_to_be_close_enough():
     templates = Templates({"L": ("a b c d e f g h i j k",)}, 0.8)
     assert templates.matches("a b c d e f g h i j x")[0][1] > 0.9
     assert not templates.matches("a b c d x e f g y h i")
+
+
+def test_each_license_text_is_told_from_its_neighbours():
+    templates = Templates(TEMPLATES, 0.8)
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            assert [m[:2] for m in templates.matches(f"first some words {text} and then others")] == [(name, 1.0)]
+            parts = text.split()
+            if len(parts) > 40:
+                changed = " ".join(w for i, w in enumerate(parts) if i % 40 != 20)
+                assert [m[0] for m in templates.matches(changed)] == [name]
+
+
+def test_a_notice_elsewhere_leaves_a_text_to_its_own_license():
+    text = TEMPLATES["BSD-3-Clause"][-1].replace("copyright holder", "Example Foundation")
+    assert text.startswith("Redistribution and use in source and binary forms")
+    found = Templates(TEMPLATES, 0.8).matches(f"Released under the BSD 3-Clause License. See below for what that means. {text}")
+    assert [m[0] for m in found] == ["BSD-3-Clause"]
