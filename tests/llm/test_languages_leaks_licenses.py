@@ -90,6 +90,19 @@ def test_leaks_with_few_edits_are_found(spark):
     assert plain(items[0][1])[:PASSAGE] in text[first.start:first.stop] and first.edits == 0
 
 
+def test_quotes_are_found_wherever_they_start(spark):
+    rng = random.Random(12)
+    item = plain(text_in(rng, "en", 80))[:330]
+    quotes = [item[at:at + size] for size in (94, 95, 110, 120) for at in range(0, len(item) - size, 7)]
+    quotes += [edit(rng, item[at:at + 100], 3) for at in range(0, 230, 7)]
+    docs = [(i, f"{text_in(rng, 'fr', 30)} {q} {text_in(rng, 'fr', 30)}") for i, q in enumerate(quotes)]
+    docs += [(1000, item[:95]), (1001, item[40:100]), (1002, f"{item} {text_in(rng, 'fr', 90)} {item}")]
+    got = {r.doc_id: r for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                           spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert set(got) == {*range(len(quotes)), 1000, 1002}
+    assert (got[1002].passages, got[1002].edits) == (2, 0)
+
+
 def test_edits_within_a_region():
     assert edits_within("kitten", "a sitting cat", 3) == 2
     assert edits_within("kitten", "a sitting cat", 1) is None
