@@ -30,6 +30,7 @@ WORD = re.compile(r"[^\W\d_]{1,24}")
 START = "▁"
 RARE = 1e-9
 ROUNDS = 3
+#: Rows to learn each language from, about; all of a language that has fewer.
 SAMPLE_ROWS = 5000
 _MEMO_STRINGS = 300_000
 _TOGETHER = 4096
@@ -169,12 +170,17 @@ def _expected_pieces(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]],
 def fit_piece_model(labelled: DataFrame, pieces: Pieces, sample_rows: int = SAMPLE_ROWS) -> PieceModel:
     """Fit piece probabilities to ``(id, lang, text)`` rows.
 
-    The fit uses about ``sample_rows`` rows, chosen by a hash of ``id``. What reaches the Spark driver is one number for
-    each language and piece. Rows with a null language or text are ignored.
+    The fit uses about ``sample_rows`` rows of each language, chosen by a hash of ``id``, and all rows of a language that has
+    no more. What reaches the Spark driver is one number for each language and piece. Rows with a null language or text
+    are ignored.
     """
     known = labelled.filter("lang is not null and text is not null")
-    share = min(1.0, sample_rows / max(1, known.count()))
-    sample = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    frequent = {r.lang: sample_rows / r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") > sample_rows).collect()}
+    sample = known
+    if frequent:
+        shares = F.create_map(*[F.lit(x) for pair in frequent.items() for x in pair])
+        sample = known.filter(F.pmod(F.xxhash64("id"), F.lit(10**12)) < F.coalesce(shares[F.col("lang")], F.lit(1.0)) * 10**12)
     words = materialize(sample.select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
                         .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     languages = tuple(sorted(r.lang for r in words.select("lang").distinct().collect()))

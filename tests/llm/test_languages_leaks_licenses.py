@@ -57,6 +57,16 @@ def test_word_probability_sums_all_segmentations(model):
     assert abs(score - math.log(total)) < 1e-9
 
 
+def test_a_rare_language_is_learned_from_all_its_texts(spark):
+    rng = random.Random(5)
+    rows = [(i, "en" if i % 100 else "de", text_in(rng, "en" if i % 100 else "de", 20)) for i in range(2000)]
+    model = fit_piece_model(spark.createDataFrame(rows, "id long, lang string, text string"), read_vocabulary(), sample_rows=20)
+    assert model.languages == ("de", "en")
+    texts = [(i, text_in(rng, "de", 20)) for i in range(30)]
+    found = predict_language(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
+    assert sum(r.lang_pred == "de" for r in found) >= 29
+
+
 def test_a_model_of_nothing_knows_no_language(spark):
     model = fit_piece_model(spark.createDataFrame([], "id long, lang string, text string"), read_vocabulary())
     rows = predict_language(spark.createDataFrame([(1, "the")], "doc_id long, text string"), model).collect()
