@@ -59,7 +59,7 @@ def test_word_probability_sums_all_segmentations(model):
 
 def test_a_rare_language_is_learned_from_all_its_texts(spark):
     rng = random.Random(5)
-    rows = [(i, "en" if i % 100 else "de", text_in(rng, "en" if i % 100 else "de", 20)) for i in range(2000)]
+    rows = [(i, "en" if i % 700 else "de", text_in(rng, "en" if i % 700 else "de", 20)) for i in range(2000)]
     model = fit_piece_model(spark.createDataFrame(rows, "id long, lang string, text string"), read_vocabulary(), sample_rows=20)
     assert model.languages == ("de", "en")
     texts = [(i, text_in(rng, "de", 20)) for i in range(30)]
