@@ -13,6 +13,7 @@ from kosha.llm.language_id import PieceModel, fit_piece_model, predict_language,
 from kosha.llm.licenses import find_licenses
 from kosha.llm.mixing import mix_sources
 from kosha.llm.personal_data import KINDS, find_personal_data
+from kosha.llm.repeated_lines import drop_repeated_lines
 from kosha.llm.secrets import RULES, scan_history
 from kosha.llm.similar_texts import similar_text_components
 from kosha.llm.similar_vectors import similar_vector_components
@@ -98,3 +99,15 @@ def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2("fim_text", 256).alias("output_sha256"),
                        F.sha2(restored_text(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses because newer ones repeat them, with a digest of what it keeps.
+
+    Documents are fed in eight batches of about equal size, the newest first.
+    """
+    docs = read_table(spark, folder, "documents")
+    bounds = docs.agg(F.percentile_approx("doc_id", [i / 8 for i in range(1, 8)]).alias("b")).first().b or []
+    batch = F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda b: b >= F.col("doc_id")))
+    out = drop_repeated_lines(docs, batch)
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
