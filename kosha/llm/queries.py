@@ -17,6 +17,7 @@ from kosha.llm.repeated_lines import drop_repeated_lines
 from kosha.llm.secrets import RULES, scan_history
 from kosha.llm.similar_texts import similar_text_components
 from kosha.llm.similar_vectors import similar_vector_components
+from kosha.llm.source_divergence import source_divergence
 from kosha.llm.spans import joined_spans
 from kosha.sources.tables import read_table
 from kosha.sources.workspace import new_run_folder
@@ -111,3 +112,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     batch = F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda b: b >= F.col("doc_id")))
     out = drop_repeated_lines(docs, batch)
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vocabulary_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the other sources of its language, and its most telling terms."""
+    return source_divergence(read_table(spark, folder, "documents"))
