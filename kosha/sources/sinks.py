@@ -57,18 +57,15 @@ def publish_json_messages(df: DataFrame, path: str) -> None:
     json_messages(df).write.mode("append").text(path)
 
 
-def publish_json_arrays(df: DataFrame, path: str, most: int = 1000) -> None:
-    """Publish the rows as JSON array messages of up to ``most`` rows, replacing what ``path`` held.
+def publish_json_array(df: DataFrame, path: str) -> None:
+    """Publish the rows as one JSON array message, replacing what ``path`` held.
 
-    A retried batch therefore publishes once. An empty frame publishes nothing.
+    A retried batch therefore publishes once. An empty frame publishes nothing. The array is made in one task, so
+    the caller keeps batches to a size that subscribers take as one message.
     """
-    if df.isEmpty():
-        return
-    row_no = F.monotonically_increasing_id()
-    columns = [F.col(c) for c in df.columns]
-    chunks = df.select(F.struct(*columns).alias("row"), F.floor(row_no / most).alias("chunk")).groupBy("chunk").agg(
-        F.to_json(F.collect_list("row"), {"ignoreNullFields": "false"}).alias("value"))
-    chunks.select("value").write.mode("overwrite").text(path)
+    if not df.isEmpty():
+        rows = F.collect_list(F.struct(*[F.col(c) for c in df.columns]))
+        df.agg(F.to_json(rows, {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

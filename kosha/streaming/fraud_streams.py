@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kosha import config
 from kosha.functions.parsing import category
 from kosha.operators import realtime
-from kosha.sources.sinks import json_messages, publish_json_arrays
+from kosha.sources.sinks import json_messages, publish_json_array
 from kosha.sources.tables import ensure_utc
 from kosha.streaming.upsert_log import BatchLog, UpsertLog
 
@@ -101,14 +101,14 @@ def high_value_envelope_stream(silver_atm: DataFrame, silver_upi: DataFrame) ->
 
 def start_high_value_stream(silver_atm: DataFrame, silver_upi: DataFrame, sink: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Publish each micro-batch's envelopes as JSON arrays of up to a thousand; nothing for an empty batch.
+    """Publish each micro-batch's envelopes as one JSON array; nothing for an empty batch.
 
-    A retried batch replaces its own messages.
+    A retried batch replaces its own message. The sources' options (``maxFilesPerTrigger``) bound a batch and so its message.
     """
     log = BatchLog(sink.rstrip("/"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        publish_json_arrays(df, log.folder(df.sparkSession, batch_id))
+        publish_json_array(df, log.folder(df.sparkSession, batch_id))
 
     writer = high_value_envelope_stream(silver_atm, silver_upi).writeStream.foreachBatch(publish) \
         .option("checkpointLocation", checkpoint)
@@ -122,7 +122,8 @@ def published_envelopes(spark: SparkSession, sink: str) -> DataFrame:
         "data:struct<transaction_id:string,customer_id:string,account_number:string,amount:double,"
         "txn_type:string,txn_timestamp:timestamp,status:string,atm_id:string,location:string>>>"
     )
-    msgs = spark.read.text(f"{sink.rstrip('/')}/query-*/batch-*/*.txt")
+    batches = BatchLog(sink.rstrip("/")).folders(spark)
+    msgs = spark.read.text(batches) if batches else spark.createDataFrame([], "value string")
     return msgs.select(F.explode(F.from_json("value", envelope)).alias("e")).select("e.*")
 
 

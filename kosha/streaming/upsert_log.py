@@ -5,8 +5,9 @@ folder, and a stream restarted with a new checkpoint, whose numbers begin again
 0, gets folders of its own, so neither loses or repeats rows.
 
 Readers of a keyed table take the newest row per key (merge on read). Now and then
-a batch also writes the table's state so far; readers then start from there and
-never read more than that and the few batches since.
+a batch also writes the table's state so far and, for each query, the last batch that
+it covers; readers then start from there and never read more than that and the few
+batches since.
 """
 
 from __future__ import annotations
@@ -68,25 +69,33 @@ class UpsertLog(BatchLog):
     keys: Sequence[str]
     order: Column | str
 
-    def _parts(self, spark: SparkSession) -> list[str]:
-        """The newest state and the batches that it lacks."""
-        folders = self.folders(spark)
-        states = [s for s in list_subfolders(spark, f"{self.root}/states") if is_complete(spark, f"{self.root}/states/{s}")]
+    def _parts(self, spark: SparkSession, folders: Sequence[str]) -> list[str]:
+        """The newest state and those of ``folders`` that it lacks."""
+        states = [f"{self.root}/states/{s}" for s in list_subfolders(spark, f"{self.root}/states")]
+        states = [s for s in states if is_complete(spark, f"{s}/covers")]
         if not states:
-            return folders
-        seen = int(states[-1].removeprefix("after-"))
-        return [f"{self.root}/states/{states[-1]}", *folders[seen:]]
+            return list(folders)
+        # Queries may take turns, so what a state covers is told by query, not by the number of batches.
+        covers = {r.query: r.batch for r in spark.read.parquet(f"{states[-1]}/covers").collect()}
+        return [f"{states[-1]}/rows", *[f for f in folders if f.split("/")[-1] > covers.get(f.split("/")[-2], "")]]
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         super().append(df, batch_id)
         spark = df.sparkSession
-        # The batch just written may be retried, so a state covers only those before it.
-        done = len(self.folders(spark)) - 1
-        if done and done % BATCHES_PER_STATE == 0:
-            self.current(spark, but=batch_id).write.mode("overwrite").parquet(f"{self.root}/states/after-{done:012d}")
+        folders = self.folders(spark)
+        last = {f.split("/")[-2]: f for f in folders}
+        # A query's last batch may still be retried, so a state covers only those before it.
+        settled = [f for f in folders if f not in last.values()]
+        state = f"{self.root}/states/after-{len(settled):012d}"
+        if settled and len(settled) % BATCHES_PER_STATE == 0 and not is_complete(spark, f"{state}/covers"):
+            rows = spark.read.parquet(*self._parts(spark, settled))
+            keyed_upsert(rows, list(self.keys), self.order).write.mode("overwrite").parquet(f"{state}/rows")
+            covers = {f.split("/")[-2]: f.split("/")[-1] for f in settled}
+            spark.createDataFrame(list(covers.items()), "query string, batch string").coalesce(1).write.mode("overwrite").parquet(
+                f"{state}/covers")
 
     def current(self, spark: SparkSession, but: int | None = None) -> DataFrame | None:
         """The table's state, without this query's batch ``but`` if given; None if there is no batch."""
         left_out = None if but is None else self.folder(spark, but)
-        parts = [p for p in self._parts(spark) if p != left_out]
+        parts = [p for p in self._parts(spark, self.folders(spark)) if p != left_out]
         return keyed_upsert(spark.read.parquet(*parts), list(self.keys), self.order) if parts else None

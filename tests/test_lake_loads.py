@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kosha.functions.parsing import finite_number, json_object
 from kosha.operators import graphs, learning, notifications, quality, realtime, sketches, star
 from kosha.plans import ingest_jobs, lake_jobs
-from kosha.sources.sinks import publish_json_arrays
+from kosha.sources.sinks import publish_json_array
 from kosha.streaming import upsert_log
 from kosha.streaming.upsert_log import BatchLog, UpsertLog
 
@@ -118,11 +118,11 @@ def test_stream_tables_neither_lose_nor_repeat_rows(spark, monkeypatch):
     log.append(rows(("z", 1)), 0)
     want = {("a", 7), ("z", 1), *((f"k{i}", 0) for i in range(8))}
     assert {tuple(r) for r in log.current(spark).collect()} == want and log.rows(spark).count() == 17
-    assert len(log._parts(spark)) < 6
+    assert len(log._parts(spark, log.folders(spark))) < 6
     folder = BatchLog(f"{root}/queue").folder(spark, 0)
-    publish_json_arrays(rows(), folder)
+    publish_json_array(rows(), folder)
     assert BatchLog(f"{root}/queue").rows(spark) is None
     for _ in range(2):
-        publish_json_arrays(rows(("a", 1), ("b", 2)), folder)
+        publish_json_array(rows(("a", 1), ("b", 2)), folder)
     sent = [row for message in spark.read.text(folder).collect() for row in json.loads(message.value)]
     assert sorted(sent, key=str) == [{"k": "a", "v": 1}, {"k": "b", "v": 2}]
