@@ -60,13 +60,17 @@ def event_wall_time(text: Column, now: Column) -> Column:
     ``yyyy-MM-ddTHH:mm`` with optional seconds and fraction, and the compact
     ``yyyyMMddTHHmmss``. Missing or other text gives ``now``.
     """
-    bare = F.regexp_replace(text, ZONE_SUFFIX, "")
-    iso = F.when(bare.rlike(EVENT_TIME_ISO), bare.try_cast("timestamp_ntz"))
-    compact = F.when(
-        bare.rlike(EVENT_TIME_COMPACT),
-        F.try_to_timestamp(bare, F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz"),
-    )
-    return F.coalesce(iso, compact, now.cast("timestamp_ntz"))
+    def parsed(bare: Column) -> Column:
+        iso = F.when(bare.rlike(EVENT_TIME_ISO), bare.try_cast("timestamp_ntz"))
+        compact = F.when(
+            bare.rlike(EVENT_TIME_COMPACT),
+            F.try_to_timestamp(bare, F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz"),
+        )
+        return F.coalesce(iso, compact)
+
+    # The lambda removes the zone once for all uses.
+    found = F.transform(F.array(F.regexp_replace(text, ZONE_SUFFIX, "")), parsed)[0]
+    return F.coalesce(found, now.cast("timestamp_ntz"))
 
 
 def date_key(c: Column) -> Column:
@@ -81,11 +85,13 @@ def money(c: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """The members of a text that is exactly one JSON object, as a map of texts; NULL for any other text."""
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")).startswith("OBJECT<") & F.try_variant_get(
-        whole, "$[1]", "variant").isNull()
-    return F.when(one, F.from_json(text, "map<string,string>"))
+    """The members of a text that is exactly one JSON object, as a map of texts; NULL for any other text.
+
+    In brackets, anything before or behind the object shows as an error or a second element. The lambda parses once.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.transform(F.array(found), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
 
 
 def json_string(text: Column, path: str) -> Column:

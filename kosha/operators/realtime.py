@@ -29,21 +29,19 @@ def decode_txn_events(events: DataFrame, now: Column) -> DataFrame:
     ``amount`` is a number or a quoted number (else 0); ``txn_time`` keeps the
     wall-clock time as written, zone dropped, and is ``now`` when unusable.
     """
-    b = events.withColumn("_b", _body()).filter(F.col("_b").isNotNull())
-
-    def field(key: str) -> Column:
-        return F.col("_b").getItem(key)
-
-    return b.select(
-        "event_id",
-        "published_at",
-        field("transaction_id").alias("transaction_id"),
-        field("customer_id").alias("customer_id"),
-        F.coalesce(finite_number(field("amount")), F.lit(0.0)).alias("amount"),
-        field("location").alias("location"),
-        field("device_id").alias("device_id"),
-        event_wall_time(field("txn_timestamp"), now).alias("txn_time"),
-    )
+    def typed(body: Column) -> Column:
+        return F.when(body.isNotNull(), F.struct(
+            body["transaction_id"].alias("transaction_id"),
+            body["customer_id"].alias("customer_id"),
+            F.coalesce(finite_number(body["amount"]), F.lit(0.0)).alias("amount"),
+            body["location"].alias("location"),
+            body["device_id"].alias("device_id"),
+            event_wall_time(body["txn_timestamp"], now).alias("txn_time"),
+        ))
+
+    # Exploding the one typed event keeps it apart from filters on it, which would otherwise parse it again.
+    parsed = events.select("event_id", "published_at", F.explode(F.transform(F.array(_body()), typed)).alias("event"))
+    return parsed.filter("event is not null").select("event_id", "published_at", "event.*")
 
 
 def txn_event_rejects(events: DataFrame) -> DataFrame:
