@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -78,7 +79,16 @@ class Passages:
     """The items of a block of the benchmark, by their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        known = [(item, text) for item, text in ((i, plain(t)) for i, t in items) if len(text) >= 2 * Q]
+        items = [(item, plain(text)) for item, text in items]
+        known = [(item, text) for item, text in items if len(text) >= 2 * Q]
+        owners: dict[str, list[int]] = {}
+        for item, text in items:
+            if 0 < len(text) < 2 * Q:
+                owners.setdefault(text, []).append(item)
+        self.short = ahocorasick.Automaton()
+        for text, own in owners.items():
+            self.short.add_word(text, (len(text), own))
+        self.short.make_automaton()
         self.item, self.text = [i for i, _ in known], [t for _, t in known]
         grams = [_grams(_codes(t)) for t in self.text]
         keys = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -93,6 +103,16 @@ class Passages:
         self.likely = np.zeros(1 << 22, dtype=bool)
         self.likely[self.keys >> np.uint64(42)] = True
 
+    def answers(self, text: str) -> list[tuple[int, int, int, int]]:
+        """(item, start, stop, 0) of each short item that stands in a text as whole words."""
+        found = []
+        for last, (size, items) in self.short.iter(text) if len(self.short) else ():
+            start, stop = last + 1 - size, last + 1
+            if not (start and text[start - 1].isalnum() and text[start].isalnum()) and not (
+                    stop < len(text) and text[stop].isalnum() and text[last].isalnum()):
+                found += [(item, start, stop, 0) for item in items]
+        return found
+
     def leaks(self, text: str, offset: int, grams: np.ndarray, hits: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, start, stop, edits) of each region of a text that holds passages, given where its q-grams may be shared."""
         low = np.searchsorted(self.keys, grams[hits], "left")
@@ -186,6 +206,7 @@ def _search(passages: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in batches:
             leaks = []
             for rows, found in texts(batch):
+                leaks += [(row, *x) for row, text in zip(rows, found, strict=True) for x in passages.answers(text)]
                 grams = _grams(_codes("".join(found)))
                 hits = np.flatnonzero(passages.likely[grams >> np.uint64(42)])
                 starts = np.cumsum([0, *map(len, found)])
@@ -208,8 +229,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``benchmark`` has ``item_id`` and ``text``. ``passages`` counts the separate regions that match, ``edits`` is the
     fewest edits of any passage, and ``start`` and ``stop`` bound the regions in the document's lower-cased, single-spaced
     text. An item of up to 100 characters must occur whole, a longer one by any 100 characters of it, with 6 edits in 100
-    characters at most. So an exact quote of 94 characters is found wherever in the item it starts. Items under 20 characters are too short to tell and match nothing, as do null texts. Repeated items and
-    documents are reported under their ids once; other columns are ignored.
+    characters at most. So an exact quote of 94 characters is found wherever in the item it starts. An item under 20
+    characters must occur word for word. Null and empty texts match nothing. Repeated items and documents are reported under
+    their ids once; other columns are ignored.
     """
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]

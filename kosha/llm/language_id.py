@@ -197,7 +197,7 @@ def fit_piece_model(labelled: DataFrame, pieces: Pieces, sample_rows: int = SAMP
 class _Memo:
     """Scores of the strings between white space met so far in a task, so that a repeated one is scored once.
 
-    The last column counts a string's words.
+    The last column counts a string's letters and word starts, the symbols that its pieces cover.
     """
 
     def __init__(self, model: PieceModel):
@@ -217,7 +217,7 @@ class _Memo:
         for at in range(0, len(words), _TOGETHER):
             some = by_size[at:at + _TOGETHER]
             np.add.at(scores[:, :-1], owner[some], word_scores([words[i] for i in some], self.model))
-            np.add.at(scores[:, -1], owner[some], 1)
+            np.add.at(scores[:, -1], owner[some], [len(words[i]) + 1 for i in some])
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
         self.scores = np.concatenate([self.scores, scores])
 
@@ -231,27 +231,32 @@ def _predict(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
             texts = [(t.as_py() or "").lower().split() if model.languages else [] for t in batch.column(1)]
             memo.add(set().union(*texts))
-            langs, scores = [], []
+            langs, scores, fits = [], [], []
             for strings in texts:
-                *total, words = memo.total(strings)
-                if words:
+                *total, symbols = memo.total(strings)
+                if symbols:
                     best = int(np.argmax(total))
                     langs.append(model.languages[best])
                     scores.append(float(1 / np.exp(np.array(total) - total[best]).sum()))
+                    fits.append(float(total[best] / symbols))
                 else:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
-            yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                  names=["row", "lang_pred", "score"])
+                    fits.append(None)
+            yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())],
+                                  names=["row", "lang_pred", "score", "fit"])
     return run
 
 
 def predict_language(docs: DataFrame, model: PieceModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of each row with ``lang_pred`` and ``score``, the language's posterior probability.
+    """The ``keep`` columns of each row with ``lang_pred``, ``score`` and ``fit``.
 
+    ``score`` is the language's posterior probability among the known ones. ``fit`` is the text's log probability in it for
+    each letter and word start, which tells whether it is that language at all; null for ``und``.
     Texts that are null or have no letter, and all texts if the model knows no language, get ``und`` and 0. Languages that
     tie go to the first by name. Only the text is looked at; columns outside ``keep`` are dropped.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_predict(model), f"row {kind}, lang_pred string, score double").select("row.*", "lang_pred", "score")
+    return rows.mapInArrow(_predict(model), f"row {kind}, lang_pred string, score double, fit double").select(
+        "row.*", "lang_pred", "score", "fit")

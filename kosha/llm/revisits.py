@@ -61,7 +61,8 @@ def _latest_responses(records: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit in ``records``, with the response that it stands for.
 
-    ``records`` has ``record_id`` (unique), ``url``, ``captured_at``, ``kind`` (``response`` or ``revisit``), ``status``, ``headers``
+    ``records`` has ``record_id`` (which only copies of a record share), ``url``, ``captured_at``, ``kind`` (``response`` or
+    ``revisit``), ``status``, ``headers``
     (map of lower-case names), ``digest`` (of the body) and ``body``; other columns are ignored. Full responses are those of
     status 200 with a body. Returns ``record_id``, ``url``, ``captured_at``, ``outcome``, ``response_id``, ``headers`` and ``body``.
 
@@ -74,12 +75,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("body").isNotNull()
     rows = known.select("record_id", canonical_url(F.col("url")).alias("key"), F.col("captured_at").alias("at"),
                         F.coalesce(full, F.lit(False)).alias("full"), F.col("kind")).filter("full or kind = 'revisit'")
-    found = materialize(_latest_responses(rows.drop("kind")), "revisit-matches")
+    # Copies of a record name the same response once, so that each row of the input gives one.
+    found = materialize(_latest_responses(rows.drop("kind")).dropDuplicates(["record_id"]), "revisit-matches")
 
     again = known.filter("kind = 'revisit'").select("record_id", "url", "captured_at", "digest",
                                                     F.coalesce("headers", F.create_map().cast("map<string,string>")).alias("new"))
     first = known.filter(full).select(F.col("record_id").alias("response_id"), F.col("digest").alias("old_digest"), "body",
-                                      F.coalesce("headers", F.create_map().cast("map<string,string>")).alias("old"))
+                                      F.coalesce("headers", F.create_map().cast("map<string,string>")).alias("old")).dropDuplicates(["response_id"])
     tag = lambda headers: F.regexp_replace(F.element_at(headers, "etag"), "^W/", "")
     differs = lambda a, b: F.coalesce(a != b, F.lit(False))
     joined = again.join(found, "record_id").join(first, "response_id", "left")

@@ -171,8 +171,9 @@ def similar_vector_components(vectors: DataFrame, cosine: float = 0.9, id_col: s
 
     Rows link when their cosine, in double precision, is at least ``cosine`` (over 0). ``n_links`` counts the other rows linked
     directly, ``component_id`` is the smallest id reachable by links and ``kept`` marks the row that has it. Vectors that are
-    null, zero or hold null or non-finite numbers link with nothing. Shorter vectors count as filled up with zeros. Ids
-    should be unique; rows with a null id come back without links. Other columns are ignored.
+    null, zero or hold null or non-finite numbers link with nothing. Shorter vectors count as filled up with zeros. Rows that
+    repeat an id come back once each and share the most links of any; rows with a null id come back without links. Other
+    columns are ignored.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -207,7 +208,8 @@ def similar_vector_components(vectors: DataFrame, cosine: float = 0.9, id_col: s
         F.broadcast(vectors.sparkSession.createDataFrame([(r.cell, r.size, r.first) for r in firsts],
                                                          f"cell int, size long, first {kind}")), "cell")
     links = found.filter("links is not null").select("id", "links").join(
-        core.select("id", "size"), "id", "left").select("id", (F.col("links") + F.coalesce("size", F.lit(0)) - 1).alias("links"))
+        core.select("id", "size"), "id", "left").select("id", (F.col("links") + F.coalesce("size", F.lit(0)) - 1).alias("links")).groupBy("id").agg(
+        F.max("links").alias("links"))
     groups = connected_components(found.filter("other is not null").select("id", "other").union(core.select("id", "first")),
                                   "id", "other")
     return everyone.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(

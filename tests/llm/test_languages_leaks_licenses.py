@@ -70,7 +70,7 @@ def test_a_rare_language_is_learned_from_all_its_texts(spark):
 def test_a_model_of_nothing_knows_no_language(spark):
     model = fit_piece_model(spark.createDataFrame([], "id long, lang string, text string"), read_vocabulary())
     rows = predict_language(spark.createDataFrame([(1, "the")], "doc_id long, text string"), model).collect()
-    assert [tuple(r) for r in rows] == [(1, UNKNOWN, 0.0)]
+    assert [tuple(r) for r in rows] == [(1, UNKNOWN, 0.0, None)]
 
 
 def edit(rng, text, n):
@@ -113,6 +113,19 @@ def test_quotes_are_found_wherever_they_start(spark):
     assert (got[1002].passages, got[1002].edits) == (2, 0)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    rng = random.Random(3)
+    answers = ["in 1969", "Paris", "è vero", "42", "c++", "in", "", "Paris"]
+    parts = ["in", "1969", "19690", "paris", "Paris,", "comparison", "è", "vero", "42", "(42)", "c++", "c+++x", "\n", "x42", "IN"]
+    docs = [(i, " ".join(rng.choices(parts, k=rng.randrange(7)))) for i in range(200)] + [(500, None)]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                     spark.createDataFrame(list(enumerate(answers)), "item_id long, text string")).collect()
+    word = r"[^\W_]"
+    whole = lambda t: (rf"(?<!{word})" if t[0].isalnum() else "") + re.escape(t) + (rf"(?!{word})" if t[-1].isalnum() else "")
+    want = {(d, i) for d, text in docs for i, a in enumerate(answers) if a and re.search(whole(plain(a)), plain(text))}
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want) > 100
+
+
 def test_edits_within_a_region():
     assert edits_within("kitten", "a sitting cat", 3) == 2
     assert edits_within("kitten", "a sitting cat", 1) is None

@@ -39,6 +39,12 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert got == all_pairs(rows)
 
 
+def test_rows_that_repeat_an_id_come_back_once_each(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, None), (4, None)]
+    got = sorted(tuple(r) for r in similar_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect())
+    assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (4, 0, 4, True)]
+
+
 def test_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert similar_vector_components(spark.createDataFrame([], schema)).collect() == []
@@ -94,6 +100,35 @@ def test_validators_and_headers(spark):
     assert resolve_revisits(spark.createDataFrame([], RECORD)).collect() == []
 
 
+def test_copies_of_records_give_one_row_each(spark):
+    at = dt.datetime(2025, 1, 1)
+    response = (1, "http://a.example/", at, "response", 200, {"server": "s"}, "d", "hello", None)
+    revisit = (2, "http://a.example/", at + dt.timedelta(days=1), "revisit", 304, None, "d", None, None)
+    got = resolve_revisits(spark.createDataFrame([response, revisit, revisit, response], RECORD)).collect()
+    assert [(r.record_id, r.response_id, r.body) for r in got] == [(2, 1, "hello")] * 2
+
+
+def test_only_texts_in_known_languages_stay(spark):
+    rng = random.Random(7)
+    syllables = {"en": ["the", "and", "ing", "er", "ou", "sh"], "fr": ["le", "que", "ment", "eau", "é", "la"]}
+    prose = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 4))) for _ in range(60))
+    good = [(i, prose(lang), lang, "s", 0) for i in range(150) for lang in ("en", "fr")] + [(None, prose("en"), None, "s", 0)]
+    letters = lambda: " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randrange(3, 9))) for _ in range(40))
+    bad = [(None, letters(), None, "s", 0), (1, letters(), None, "s", 0), (900, "kjhg " * 30, None, "s", 0), (901, "Проверка незнакомого языка", None, "s", 0)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(good, key=repr)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(good + bad)
+
+
+def test_plain_numbers_are_no_secrets_and_null_ids_are_judged_alone(spark):
+    # The token is made up.
+    texts = ["order number 1234567890123456 shipped", 'token = "0123456789abcdef0123"', "nothing here", None]
+    docs = spark.createDataFrame([(None, t, "en", "s", 0) for t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.text for r in corpus_pipeline.without_secrets(spark, docs, "").collect()} == {texts[0], texts[2], None}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(6)
     prose = lambda n: " ".join("".join(rng.choices(["the", "and", "ing", "er", "ou", "sh"], k=rng.randrange(1, 4))) for _ in range(n))
