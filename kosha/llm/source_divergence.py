@@ -27,7 +27,9 @@ PASS_BYTES = 1 << 26
 #: Sources are compared in blocks of two to this power terms.
 BLOCK_BITS = 13
 CHUNK_BYTES = 1 << 20
+HELD_COUNTS = 1 << 21
 SCALE_STEPS = 3
+_NUMBER_BITS = 40
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -79,14 +81,26 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _recount(vocabulary: list[tuple[str, int, Transducer]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the vocabulary's terms in ``(lang, source, text)`` rows, once per batch, source and term."""
+    """Count the vocabulary's terms in ``(lang, source, text)`` rows, in few rows per source and term.
+
+    A task adds up its counts and hands them on when there are ``HELD_COUNTS`` of them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[str, str], int] = {}
+        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in vocabulary]
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            sources = pa.array([source for _, source in groups], pa.string())
+            for (lang, part, _), (pair, n) in zip(vocabulary, held, strict=True):
+                yield pa.record_batch([pa.array([lang] * len(pair), pa.string()), sources.take(pa.array(pair >> _NUMBER_BITS)),
+                                       pa.array(np.full(len(pair), part), pa.int32()), pa.array(pair & (1 << _NUMBER_BITS) - 1), pa.array(n)],
+                                      names=["lang", "source", "part", "number", "n"])
+
         for batch in batches:
             names = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
-            groups = {name: i for i, name in enumerate(dict.fromkeys(names))}
-            group_of = np.array([groups[name] for name in names], np.int64)
+            group_of = np.array([groups.setdefault(name, len(groups)) for name in names], np.int64)
             langs = np.array([lang for lang, _ in groups], dtype=object)
-            found: dict[int, list[np.ndarray]] = {i: [] for i in range(len(vocabulary))}
+            found: list[list[np.ndarray]] = [[] for _ in vocabulary]
             for raw, firsts, rows in _chunks(batch.column(2)):
                 edge = np.zeros(len(raw) + 2, dtype=bool)
                 edge[1:-1] = _LETTER[raw]
@@ -98,12 +112,16 @@ def _recount(vocabulary: list[tuple[str, int, Transducer]]) -> Callable[[Iterato
                         continue
                     own = (langs == lang)[group]
                     number = terms.numbers(data, starts[own], ends[own])
-                    found[i].append((number * len(groups) + group[own])[number >= 0])
-            for i, (lang, part, _) in enumerate(vocabulary):
-                pair, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found[i]]), return_counts=True)
-                source = pa.array([source for _, source in groups], pa.string()).take(pa.array(pair % len(groups)))
-                yield pa.record_batch([pa.array([lang] * len(pair), pa.string()), source, pa.array(np.full(len(pair), part), pa.int32()),
-                                       pa.array(pair // len(groups)), pa.array(n, pa.int64())], names=["lang", "source", "part", "number", "n"])
+                    found[i].append((group[own] << _NUMBER_BITS | number)[number >= 0])
+            for i, (pair, n) in enumerate(held):
+                new = np.concatenate([np.zeros(0, np.int64), *found[i]])
+                pair, place = np.unique(np.concatenate([pair, new]), return_inverse=True)
+                held[i] = pair, np.bincount(place, np.concatenate([n, np.ones(len(new), np.int64)]), len(pair)).astype(np.int64)
+            if sum(len(pair) for pair, _ in held) > HELD_COUNTS:
+                yield from counted()
+                groups.clear()
+                held = [(pair[:0], n[:0]) for pair, n in held]
+        yield from counted()
     return run
 
 

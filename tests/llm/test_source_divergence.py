@@ -50,7 +50,7 @@ def corpus():
 
 @pytest.mark.parametrize("part_terms, pass_bytes, block_bits, chunk", [(1 << 18, 1 << 26, 13, 1 << 20), (9, 900, 2, 50)])
 def test_matches_plain_version(spark, monkeypatch, part_terms, pass_bytes, block_bits, chunk):
-    for name, value in (("PART_TERMS", part_terms), ("PASS_BYTES", pass_bytes), ("BLOCK_BITS", block_bits)):
+    for name, value in (("PART_TERMS", part_terms), ("PASS_BYTES", pass_bytes), ("CHUNK_BYTES", chunk), ("BLOCK_BITS", block_bits), ("HELD_COUNTS", chunk * 2)):
         monkeypatch.setattr(sd, name, value)
     rows = corpus()
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "lang string, source string, text string, part int, n int").repartition(5)
