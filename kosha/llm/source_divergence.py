@@ -8,6 +8,8 @@ All arithmetic is on whole numbers, so results do not depend on how the work was
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -16,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kosha.llm.repeated_lines import lower_ascii
 from kosha.llm.transducer import Transducer
 from kosha.sources.sinks import materialize
 
@@ -35,14 +36,45 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
-_TERM = r"[^\x00-\x60\x7B-\x7F]+"
+_TERM = re.compile(rb"[a-z\x80-\xff]+")
+
+
+def _slices(text: str | None) -> Iterator[bytes]:
+    """A text's bytes, cut between words into pieces near CHUNK_BYTES."""
+    data, at = (text or "").encode(), 0
+    while at < len(data):
+        end = min(at + CHUNK_BYTES, len(data))
+        while end < len(data) and _LETTER[data[end]]:
+            end += 1
+        yield data[at:end]
+        at = end
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many ``(lang, text)`` rows each term stands, in parts that add up."""
+    counts: dict[str, Counter[bytes]] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string()),
+                                   pa.array(found.values(), pa.int64())], names=["lang", "term", "docs"])
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            found: set[bytes] = set()
+            for part in _slices(text.as_py()):
+                found.update(_TERM.findall(part.lower()))
+            counts.setdefault(lang, Counter()).update(found)
+        if sum(map(len, counts.values())) > HELD_COUNTS:
+            yield from counted()
+            counts.clear()
+    yield from counted()
 
 
 def kept_terms(texts: DataFrame, least_docs: int) -> DataFrame:
     """``(lang, term, part)`` of terms in at least ``least_docs`` texts of a language; parts follow the terms' byte order."""
-    terms = texts.select("lang", F.explode(F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_TERM), F.lit(0)))).alias(
-        "term"))
-    kept = materialize(terms.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= least_docs).select(
+    terms = texts.select("lang", "text").mapInArrow(_count_texts, "lang string, term string, docs long")
+    kept = materialize(terms.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least_docs).select(
         "lang", "term"), "kept-terms")
     parts = -(-kept.count() // PART_TERMS) or 1
     return materialize(kept.repartitionByRange(parts, "lang", "term").withColumn("part", F.spark_partition_id()), "term-parts")
@@ -64,15 +96,10 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         return (np.frombuffer(b"\n".join(held), np.uint8), np.cumsum([0] + [len(t) + 1 for t in held[:-1]]), np.array(rows))
 
     for row in range(len(texts)):
-        text, at = (texts[row].as_py() or "").encode(), 0
-        while at < len(text):
-            end = min(at + CHUNK_BYTES, len(text))
-            while end < len(text) and _LETTER[text[end]]:
-                end += 1
-            held.append(text[at:end])
+        for part in _slices(texts[row].as_py()):
+            held.append(part)
             rows.append(row)
-            size += end - at
-            at = end
+            size += len(part)
             if size >= CHUNK_BYTES:
                 yield joined()
                 held, rows, size = [], [], 0

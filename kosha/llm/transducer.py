@@ -9,19 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """Edges sorted by ``keys``, which hold the state in the upper bits and the byte in the lowest eight."""
+    """Edges sorted by ``keys``, which hold the state in the upper bits and the byte in the lowest eight.
+
+    To find an edge without a search, each state has its bytes as a bit set: the bits below a byte's count the edges before it.
+    """
 
     keys: np.ndarray
     targets: np.ndarray
     skips: np.ndarray
     finals: np.ndarray
 
+    @cached_property
+    def _bits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Four words of bits for each state, and the number of edges before each word."""
+        word = self.keys >> 6
+        bits = np.zeros(4 * len(self.finals), np.uint64)
+        np.bitwise_or.at(bits, word, np.uint64(1) << (self.keys & 63).astype(np.uint64))
+        return bits, np.searchsorted(word, np.arange(len(bits)))
+
     @classmethod
     def build(cls, terms: Iterable[bytes]) -> Transducer:
         """From distinct, non-empty terms in ascending byte order.
@@ -66,15 +78,17 @@ class Transducer:
     def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The place in the vocabulary of each word of ``data``, -1 for words that it lacks."""
         out = np.full(len(starts), -1, np.int64)
-        word = np.flatnonzero(ends > starts) if len(self.keys) else np.zeros(0, np.int64)
+        bits, before = self._bits
+        word = np.flatnonzero(ends > starts)
         at, number = starts[word], np.zeros(len(word), np.int64)
         # The whole vocabulary hangs on the last state to be frozen.
         state = np.full(len(word), len(self.finals) - 1, np.int64)
         while len(word):
-            key = state << 8 | data[at]
-            edge = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            going = self.keys[edge] == key
-            word, at, edge = word[going], at[going] + 1, edge[going]
+            byte = data[at]
+            place, bit = state << 2 | byte >> 6, np.uint64(1) << (byte & 63).astype(np.uint64)
+            going = bits[place] & bit != 0
+            word, at, place, bit = word[going], at[going] + 1, place[going], bit[going]
+            edge = before[place] + np.bitwise_count(bits[place] & (bit - np.uint64(1)))
             number, state = number[going] + self.skips[edge], self.targets[edge]
             over = at == ends[word]
             found = over & self.finals[state]
