@@ -124,3 +124,22 @@ def attrition_scores(events: DataFrame, dates: tuple[str, ...], known_until: str
     return seen.select("CustomerID", "as_of", "events", "last_event_date",
                        F.when(F.date_add("as_of", days) <= F.lit(known_until).cast("date"), F.col("silent")).alias("went_silent"),
                        F.exp(-days * rate).alias("attrition_score"))
+
+
+def fraud_cases(signals: DataFrame, gap_hours: int = 168) -> DataFrame:
+    """One case for each series of a customer's signals with at most ``gap_hours``, a day or more, from each to the next.
+
+    ``signals`` has ``CustomerID``, ``at``, ``kind`` and ``amount``; rows without customer or time are left out. A day's signals always
+    share a case, so cases are cut between days, and a customer's history is as long as the calendar, however many signals it has.
+    """
+    daily = signals.filter("CustomerID is not null and at is not null").groupBy("CustomerID", F.to_date("at").alias("day")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.collect_set("kind").alias("kinds"),
+        F.sum(F.coalesce(money(F.col("amount")), F.lit(0))).alias("amount"))
+    by_day = Window.partitionBy("CustomerID").orderBy("day")
+    away = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_day))
+    numbered = daily.withColumn("opens", F.coalesce((away > gap_hours * 3_600_000_000).cast("int"), F.lit(1))).withColumn(
+        "case_no", F.sum("opens").over(by_day))
+    return numbered.groupBy("CustomerID", "case_no").agg(
+        F.min("first").alias("opened_at"), F.max("last").alias("last_signal_at"), F.sum("n").alias("signals"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("kinds")))), ",").alias("kinds"),
+        F.sum("amount").cast(_SUM).alias("amount")).drop("case_no")

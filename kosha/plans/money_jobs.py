@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kosha.operators import customer360
+from kosha import config
+from kosha.operators import customer360, movements
 from kosha.operators.money_trail import money_trail
 from kosha.operators.movements import succeeded
 from kosha.operators.network_risk import network_scores
+from kosha.plans.fraud_jobs import decoded_events
 from kosha.plans.lake_jobs import build_lake
-from kosha.plans.reference_sql import SILVER_CTE
+from kosha.plans.movement_jobs import SPLIT_PAYMENT_ALERTS_SQL
+from kosha.plans.reference_sql import SILVER_CTE, TXN_EVENT_DECODE_SQL, with_ctes
 from kosha.sources.sinks import materialize
 from kosha.sources.tables import read_table
+from kosha.streaming.fraud_streams import failed_login_windows
 
 
 def flagged_money_trail(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +43,38 @@ def network_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumnRenamed("customer", "CustomerID")
 
 
+def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of all detectors as one case per customer and period, so that investigators work from one list."""
+    lake = build_lake(spark, folder, shared=True)
+
+    def signals(df: DataFrame, customer: str, at: str, kind: str, amount: str | None = None) -> DataFrame:
+        return df.select(F.col(customer).alias("CustomerID"), F.col(at).alias("at"), F.lit(kind).alias("kind"),
+                         (F.col(amount) if amount else F.lit(0.0)).alias("amount"))
+
+    flagged = lake.transactions("customer_id", "txn_timestamp", "amount", "fraud_flags").filter(F.size("fraud_flags") > 0)
+    events = decoded_events(spark, folder).filter(F.col("amount") >= config.RealtimeRules().very_high_amount).dropDuplicates(["event_id"])
+    bursts = failed_login_windows(read_table(spark, folder, "customer_activity")).filter("failures >= 3")
+    split = movements.split_payments(lake.transactions("customer_id", "amount", "status", "txn_timestamp"))
+    return movements.fraud_cases(signals(flagged, "customer_id", "txn_timestamp", "FLAGGED", "amount").unionByName(
+        signals(events, "customer_id", "published_at", "REAL_TIME", "amount")).unionByName(
+        signals(bursts, "CustomerID", "first_at", "LOGIN_BURST")).unionByName(
+        signals(split, "CustomerID", "first_at", "SPLIT_PAYMENTS")))
+
+
+FRAUD_CASES_SQL = with_ctes(SILVER_CTE, f""",
+signals AS (
+  SELECT customer_id, txn_timestamp AS noticed, 'FLAGGED' AS kind, amount FROM silver_atm WHERE len(fraud_flags) > 0
+  UNION ALL SELECT customer_id, txn_timestamp, 'FLAGGED', amount FROM silver_upi WHERE len(fraud_flags) > 0
+  UNION ALL SELECT customer_id, published_at, 'REAL_TIME', amount FROM (SELECT DISTINCT event_id, customer_id, published_at, amount FROM ({TXN_EVENT_DECODE_SQL}) WHERE amount >= 100000)
+  UNION ALL SELECT CustomerID, min(CAST(ActivityAtUtc AS TIMESTAMP)), 'LOGIN_BURST', 0 FROM customer_activity WHERE upper(rtrim(ActivityType, ' ')) = 'FAILED_LOGIN'
+            GROUP BY CustomerID, time_bucket(INTERVAL 10 MINUTE, CAST(ActivityAtUtc AS TIMESTAMP)) HAVING count(*) >= 3
+  UNION ALL SELECT customer, first_at, 'SPLIT_PAYMENTS', 0 FROM ({SPLIT_PAYMENT_ALERTS_SQL}) AS split(customer, alert_date, peak, first_at)),
+marked AS (SELECT *, coalesce(noticed > lag(noticed) OVER w + INTERVAL 168 HOURS, true) AS opens FROM signals WHERE customer_id IS NOT NULL AND noticed IS NOT NULL
+           WINDOW w AS (PARTITION BY customer_id ORDER BY noticed)),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY customer_id ORDER BY noticed RANGE UNBOUNDED PRECEDING) AS case_no FROM marked)
+SELECT customer_id, min(noticed), max(noticed), count(*), string_agg(DISTINCT kind, ',' ORDER BY kind),
+       CAST(sum(coalesce(CAST(amount AS DECIMAL(18,2)), 0)) AS DECIMAL(28,2)) FROM numbered GROUP BY customer_id, case_no""")
+
 FLAGGED_MONEY_TRAIL_SQL = "WITH RECURSIVE " + SILVER_CTE.strip() + """,
 payments AS (SELECT transaction_id, event_id, payer_upi, payee_upi, amount, txn_timestamp, len(fraud_flags) > 0 AS flagged FROM silver_upi
              WHERE payer_upi IS NOT NULL AND payee_upi IS NOT NULL AND txn_timestamp IS NOT NULL AND upper(rtrim(status, ' ')) = 'SUCCESS'),
