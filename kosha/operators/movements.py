@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosha.functions.parsing import category, money, trim_spaces
+from kosha.functions.sequence import running_totals
+from kosha.sources.sinks import materialize
 
 SIGNS = {"DEPOSIT": 1, "SALARY": 1, "REFUND": 1, "WITHDRAWAL": -1, "UPI": -1, "CARD_SPEND": -1}
 _SUM = "decimal(28,2)"
@@ -82,6 +84,49 @@ def reconciled_balances(balances: DataFrame, fact: DataFrame) -> DataFrame:
     return out.withColumn("difference", (F.col("closing_balance") - F.col("opening_balance") - F.col("net_movement")).cast(_SUM))
 
 
+def holding_times(fact: DataFrame, within_hours: int = 24) -> DataFrame:
+    """How long money stays in each account when the oldest money leaves first.
+
+    Line up all money that came into an account, in order of time. What leaves takes the next stretch of that line, so
+    running totals tell where each movement stands: money out up to some time has used up the line to the total that
+    came in, less what is still there. What is still there follows from the lowest balance so far, as an outflow beyond
+    it spends money older than the data. The time between in and out, summed over all money spent, is the difference of
+    two plain sums, and a marker ``within_hours`` before each outflow reads how much had come in by then. No movement is matched
+    with another, and a payment hub's history is split like any other.
+    """
+    kind, cents = category(F.col("txn_type")), (money(F.col("amount")) * 100).cast("long")
+    came_in, went_out = (kind.isin(*[k for k, sign in SIGNS.items() if sign == s]) for s in (1, -1))
+    wait = within_hours * 3_600_000_000
+    flows = fact.filter(succeeded() & (cents > 0) & (came_in | went_out)).select(
+        F.col("account_number").alias("AccountNumber"), F.unix_micros("txn_timestamp").alias("at"),
+        F.when(came_in, cents).otherwise(0).alias("in"), F.when(went_out, cents).otherwise(0).alias("out")).dropna()
+    moments = flows.groupBy("AccountNumber", "at").agg(F.sum("in").alias("in"), F.sum("out").alias("out"))
+    # Markers stand before the movements of their moment, so money that came in just then still counts as recent.
+    mark = lambda turn, at: F.struct(F.lit(turn).alias("turn"), at.alias("at"), F.lit(0).alias("in"), F.lit(0).alias("out"))
+    moment = F.struct(F.lit(2).alias("turn"), "at", "in", "out")
+    rows = F.when(F.col("out") > 0, F.array(mark(0, F.col("at") - wait), mark(1, F.col("at")), moment)).otherwise(F.array(moment))
+    placed = moments.select("AccountNumber", F.col("at").alias("moment"), F.explode(rows).alias("m")).select(
+        "AccountNumber", "moment", "m.*", (F.col("m.turn") == 2).alias("moves"))
+    totals = running_totals(placed, ["AccountNumber"], ["at", "moves"], lows=["net"],
+                            sums={"came": F.col("in"), "net": F.col("in") - F.col("out")})
+    used = F.col("came") - F.col("net") + F.least("net_low", F.lit(0))
+    at_turn = lambda turn, value: F.max(F.when(F.col("turn") == turn, value))
+    line = materialize(totals.groupBy("AccountNumber", "moment").agg(
+        F.sum("in").alias("in"), at_turn(0, F.col("came")).alias("old"), at_turn(1, used).alias("used_before"),
+        at_turn(2, used).alias("used"), at_turn(2, F.col("came")).alias("came")), "money-line")
+    taken = F.coalesce(F.col("used") - F.col("used_before"), F.lit(0))
+    recent = F.greatest(F.col("used") - F.greatest("used_before", "old"), F.lit(0))
+    left_again = F.greatest(F.least("in", F.col("spent") - F.col("came") + F.col("in")), F.lit(0))
+    whole = lambda c: c.cast("decimal(18,0)")
+    sums = line.join(line.groupBy("AccountNumber").agg(F.max("used").alias("spent")), "AccountNumber").groupBy("AccountNumber", "spent").agg(
+        F.sum("in").alias("received"), F.sum(F.when(F.col("used_before").isNotNull(), recent)).alias("recent"),
+        F.sum(whole(taken - left_again) * whole(F.col("moment"))).alias("waited")).filter("received > 0")
+    amount = lambda c: (F.coalesce(c, F.lit(0)).cast("decimal(20,0)") / 100).cast(_SUM)
+    return sums.select("AccountNumber", amount(F.col("received")).alias("received"), amount(F.col("spent")).alias("spent"),
+                       amount(F.col("recent")).alias("spent_within_day"),
+                       F.when(F.col("spent") > 0, F.col("waited").cast("double") / F.col("spent") / 3_600_000_000).alias("average_hours"))
+
+
 def branch_forecast(withdrawals: DataFrame, branches: DataFrame, first: str, last_known: str, until: str) -> DataFrame:
     """Daily cash withdrawals per branch from ``first`` to ``until``, days up to ``last_known`` being a backtest.
 

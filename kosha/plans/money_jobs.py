@@ -61,6 +61,11 @@ def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
         signals(split, "CustomerID", "first_at", "SPLIT_PAYMENTS")))
 
 
+def money_holding_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long money stays in each account before it leaves again, to find accounts that only pass money on."""
+    return movements.holding_times(build_lake(spark, folder).transactions("account_number", "amount", "txn_type", "status", "txn_timestamp"))
+
+
 FRAUD_CASES_SQL = with_ctes(SILVER_CTE, f""",
 signals AS (
   SELECT customer_id, txn_timestamp AS noticed, 'FLAGGED' AS kind, amount FROM silver_atm WHERE len(fraud_flags) > 0
