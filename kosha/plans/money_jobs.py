@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kosha import config
 from kosha.operators import customer360, movements
+from kosha.operators.circular_payments import circular_payments as payment_loops
 from kosha.operators.money_trail import money_trail
 from kosha.operators.movements import succeeded
 from kosha.operators.network_risk import network_scores
@@ -27,6 +28,13 @@ def flagged_money_trail(spark: SparkSession, folder: str) -> DataFrame:
     return money_trail(rows, F.col("flagged")).select(*columns, "hops")
 
 
+def circular_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """UPI payments whose money comes back to the payer within a month, a common laundering pattern."""
+    columns = ("transaction_id", "event_id", "payer_upi", "payee_upi", "amount", "txn_timestamp")
+    payments = build_lake(spark, folder).transactions(*columns, "status", channel="UPI").filter(succeeded())
+    return payment_loops(materialize(payments.select(*columns), "upi-payments"))
+
+
 def network_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's fraud risk from their own alerts and from those of customers who share devices or accounts with them."""
     lake = build_lake(spark, folder, shared=True)
@@ -92,3 +100,13 @@ UNION ALL
 SELECT transaction_id, event_id, payer_upi, payee_upi, amount, txn_timestamp, least_hops FROM (
   SELECT *, (SELECT min(hops) + 1 FROM arrivals WHERE handle = payer_upi AND arrived < txn_timestamp AND arrived >= txn_timestamp - INTERVAL 24 HOURS) AS least_hops
   FROM payments WHERE NOT flagged) WHERE least_hops IS NOT NULL"""
+
+CIRCULAR_PAYMENTS_SQL = "WITH RECURSIVE " + SILVER_CTE.strip() + """,
+payments AS (SELECT transaction_id, event_id, payer_upi, payee_upi, amount, txn_timestamp FROM silver_upi
+             WHERE payer_upi <> payee_upi AND txn_timestamp IS NOT NULL AND upper(rtrim(status, ' ')) = 'SUCCESS'),
+walks AS (SELECT payer_upi AS home, payee_upi AS first_payee, txn_timestamp AS begun, payee_upi AS handle, txn_timestamp AS arrived, 1 AS hops FROM payments
+          UNION
+          SELECT home, first_payee, begun, payee_upi, txn_timestamp, hops + 1 FROM walks JOIN payments
+          ON payer_upi = handle AND txn_timestamp > arrived AND txn_timestamp <= begun + INTERVAL 720 HOURS WHERE handle <> home),
+loops AS (SELECT home, first_payee, begun, min(hops) AS hops, min(arrived) AS returned_at FROM walks WHERE handle = home GROUP BY ALL)
+SELECT payments.*, hops, returned_at FROM payments JOIN loops ON payer_upi = home AND payee_upi = first_payee AND txn_timestamp = begun"""

@@ -9,7 +9,7 @@ from tests.conftest import assert_same_rows, data_root, duck
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["flagged_money_trail", "fraud_cases"])
+@pytest.mark.parametrize("name", ["flagged_money_trail", "fraud_cases", "circular_payments"])
 def test_job_matches_reference_sql(spark, folder_name, name):
     folder = os.path.join(data_root(), folder_name)
     rows = duck(folder).execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall()
