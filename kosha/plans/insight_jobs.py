@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kosha import config
 from kosha.functions.parsing import category
 from kosha.operators.activity_patterns import patterns_before
-from kosha.operators.city_matches import match_cities
+from kosha.operators.city_matches import match_cities, plain_place
+from kosha.operators.duplicate_customers import duplicate_customers
 from kosha.operators.spending_levels import spending_level_changes as level_changes
 from kosha.plans.fraud_jobs import decoded_events
 from kosha.plans.lake_jobs import build_lake
@@ -38,6 +39,24 @@ def location_city_matches(spark: SparkSession, folder: str) -> DataFrame:
     return match_cities(written, read_table(spark, folder, "branches").select("City"))
 
 
+def duplicate_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with the person they are, so that Customer 360 can show people with several ids once."""
+    read = lambda table, *columns: read_table(spark, folder, table).select(*columns)
+    customer = F.col("CustomerID")
+    # The latest name counts: snapshots are later than the dimension's versions.
+    names = read("customer_snapshots", customer, "FullName", F.col("snapshot_date").cast("timestamp").alias("since")).unionByName(
+        read("customer_dim", customer, "FullName", F.col("StartDate").alias("since"))).withColumn("name", F.nullif(plain_place(F.col("FullName")), F.lit("")))
+    places = read("customer_activity", customer, plain_place(F.col("LocationCity")).alias("city")).filter("city <> ''").groupBy(
+        "CustomerID", "city").count().groupBy("CustomerID").agg(F.max_by("city", F.struct("count", "city")).alias("city"))
+    people = names.filter("trim(CustomerID) <> ''").groupBy("CustomerID").agg(
+        F.max_by("name", F.when(F.col("name").isNotNull(), F.struct("since", "name"))).alias("name")).join(places, "CustomerID", "left")
+    thing = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.nullif(F.trim(column), F.lit("")).alias("value"))
+    used = read("upi_rows", customer, F.explode(F.array(thing("device", "DeviceID"), thing("handle", "PayerUPI"))).alias("t"))
+    held = read("account_dim", customer, thing("account", "AccountNumber").alias("t")).unionByName(
+        read("account_snapshots", customer, thing("account", "AccountNumber").alias("t")))
+    return duplicate_customers(people, used.unionByName(held).select("CustomerID", "t.*"))
+
+
 def _plain(c: str) -> str:
     return f"upper(regexp_replace(trim({c}, ' '), ' +', ' ', 'g'))"
 
