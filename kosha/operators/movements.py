@@ -6,6 +6,11 @@ that is all it needs, so a payment hub's millions of rows meet a join or a windo
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,24 +156,42 @@ def branch_forecast(withdrawals: DataFrame, branches: DataFrame, first: str, las
         F.when(F.col("backtest"), F.coalesce("amount", F.lit(0))).cast("decimal(38,2)").alias("actual_amount"))
 
 
+_HABITS = ("log_events", "log_recent", "log_away", "log_known")
+
+
 def attrition_scores(events: DataFrame, dates: tuple[str, ...], known_until: str, days: int = 30) -> DataFrame:
     """How likely each customer is to have no event in the ``days`` after each date, from those up to it.
 
-    A customer's events are taken to come at random at their rate so far. ``events`` has ``CustomerID`` and ``day``.
-    ``went_silent`` tells what happened where the days after the date are known.
+    For each date, a logistic regression learns from how customers stood ``days`` earlier and who has been silent since: by number of
+    events, overall and lately, by time since the last one and since the first. Where nobody or everybody fell silent, events
+    are taken to come at random at the customer's rate so far. ``events`` has ``CustomerID`` and ``day``. ``went_silent`` tells what
+    happened where the days after the date are known.
     """
-    daily = events.groupBy("CustomerID", "day").agg(F.count(F.lit(1)).alias("n"))
-    start = daily.agg(F.min("day")).first()[0]
-    as_of = daily.select("*", F.explode(F.array(*[F.lit(d).cast("date") for d in dates])).alias("as_of"))
-    past = F.col("day") <= F.col("as_of")
-    after = ~past & (F.col("day") <= F.date_add("as_of", days))
-    seen = as_of.groupBy("CustomerID", "as_of").agg(
-        F.sum(F.when(past, F.col("n"))).alias("events"), F.max(F.when(past, F.col("day"))).alias("last_event_date"),
-        (F.count_if(after) == 0).alias("silent")).filter("events is not null")
-    rate = (F.col("events") + 0.5) / (F.datediff("as_of", F.lit(start)) + 1)
-    return seen.select("CustomerID", "as_of", "events", "last_event_date",
-                       F.when(F.date_add("as_of", days) <= F.lit(known_until).cast("date"), F.col("silent")).alias("went_silent"),
-                       F.exp(-days * rate).alias("attrition_score"))
+    daily = materialize(events.groupBy("CustomerID", "day").agg(F.count(F.lit(1)).alias("n")), "customer-days")
+    as_of = F.col("as_of")
+    moments = F.flatten(F.array(*[F.array(F.lit(d).cast("date"), F.date_sub(F.lit(d).cast("date"), days)) for d in dates]))
+    past = F.col("day") <= as_of
+    n = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
+    seen = daily.select("*", F.explode(F.array_distinct(moments)).alias("as_of")).groupBy("CustomerID", "as_of").agg(
+        n(past).alias("events"), n(past & (F.col("day") > F.date_sub(as_of, days))).alias("recent"),
+        F.min("day").alias("first_day"), F.max(F.when(past, F.col("day"))).alias("last_event_date"),
+        (F.count_if(~past & (F.col("day") <= F.date_add(as_of, days))) == 0).alias("silent")).filter("events > 0")
+    known = F.datediff(as_of, "first_day") + 1
+    habits = materialize(seen.withColumns({
+        "log_events": F.log1p("events"), "log_recent": F.log1p("recent"), "log_away": F.log1p(F.datediff(as_of, "last_event_date")),
+        "log_known": F.log(known), "label": F.col("silent").cast("double"), "rate": (F.col("events") + 0.5) / (known + 1)}), "customer-habits")
+    vector = VectorAssembler(inputCols=list(_HABITS), outputCol="habits")
+    scored = []
+    for date in dates:
+        day = F.lit(date).cast("date")
+        now, before = habits.filter(as_of == day), habits.filter(as_of == F.date_sub(day, days))
+        score = F.exp(-days * F.col("rate"))
+        if before.select("label").distinct().count() == 2:
+            model = LogisticRegression(featuresCol="habits", regParam=1e-4).fit(vector.transform(before))
+            now, score = model.transform(vector.transform(now)), vector_to_array("probability")[1]
+        scored.append(now.select("CustomerID", "as_of", "events", "last_event_date", F.when(
+            F.date_add(as_of, days) <= F.lit(known_until).cast("date"), F.col("silent")).alias("went_silent"), score.alias("attrition_score")))
+    return reduce(DataFrame.unionByName, scored)
 
 
 def fraud_cases(signals: DataFrame, gap_hours: int = 168) -> DataFrame:
