@@ -1,7 +1,7 @@
 """People who are customers under several ids, found by probabilistic record linkage.
 
-Customers are compared if they share an account, device, payment handle, or the sound of their name in one city. Which features
-agree is counted over all compared pairs, and expectation maximisation learns from these counts how often each feature agrees
+Customers are compared if they share an account, device or payment handle. A similar name in one city is no reason to compare:
+namesakes are common, and picking pairs by their names would make names look like proof. Which features agree is counted over all compared pairs, and expectation maximisation learns from these counts how often each feature agrees
 for one person and for two. Pairs that are very likely one person are joined into groups.
 """
 
@@ -44,9 +44,7 @@ def candidate_pairs(people: DataFrame, belongings: DataFrame, near: int) -> Data
     A name's copies stand in a row, so they are linked through each other however many share one device. Positions
     come from range slices, and no group is compared with itself as a whole.
     """
-    sound = F.array_join(F.array_sort(F.transform(F.split("name", " "), F.soundex)), " ")
-    shared = belongings.select("CustomerID", "kind", "value").unionByName(people.filter("name is not null").select(
-        "CustomerID", F.lit("name").alias("kind"), F.concat_ws("|", sound, "city").alias("value"))).join(people.select("CustomerID", "name"), "CustomerID")
+    shared = belongings.join(people.select("CustomerID", "name"), "CustomerID")
     placed = materialize(running_totals(shared, ["kind", "value"], ["name", "CustomerID"], seq_name="place").select(
         "kind", "value", "place", "CustomerID"), "customers-in-order")
     after = placed.select("kind", "value", F.col("CustomerID").alias("left"), F.explode(F.sequence(F.col("place") + 1, F.col("place") + near)).alias("place"))

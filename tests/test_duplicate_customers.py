@@ -26,6 +26,9 @@ def test_planted_duplicates(spark):
         people.append((new, name, old[2]))
         things += [(new, "account", f"new{i}"), (new, "device", f"device{i}")] + ([(new, "handle", f"handle{i}")] if i % 3 else [])
         pairs.add((old[0], new))
+    for i in range(620, 660):  # namesakes in one city who share nothing
+        people.append((f"n{i:04}", people[i][1], people[i][2]))
+        things += [(f"n{i:04}", k, f"{k}n{i}") for k in ("account", "device", "handle")]
     people += [("x1", None, None), ("x2", people[0][1], "ELSEWHERE")]
     rows = duplicate_customers(spark.createDataFrame(people, PEOPLE), spark.createDataFrame(things + things[:9] + [("x1", "device", None)], BELONGINGS)).collect()
     assert sorted(r.CustomerID for r in rows) == sorted(p[0] for p in people)
