@@ -8,6 +8,7 @@ back finds the markers, derives the same distances and reads the bytes from wher
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -160,22 +161,38 @@ def _restore(data: np.ndarray, offsets: np.ndarray, forms: np.ndarray, markers:
     return _strings(out, back)
 
 
+def _read_back(texts: pa.Array, forms: pa.Array, markers: Markers) -> pa.Array:
+    names = np.array(forms.fill_null("plain").to_pylist(), dtype=object)
+    return pa.concat_arrays([_restore(data, offsets, names[rows], markers) for rows, data, offsets in _groups(texts)])
+
+
+def _with_digest(made: pa.StructArray, markers: Markers) -> pa.StructArray:
+    """``made`` and the digest of each text that its training text and form give back."""
+    back = _read_back(made.field("fim_text"), made.field("form"), markers).cast(pa.binary())
+    digests = pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in back], pa.string())
+    return pa.StructArray.from_arrays([*made.flatten(), digests], names=[*(f.name for f in made.type), "restored_sha256"])
+
+
 def fill_in_middle(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: int = 100, spm_rate: int = 50,
-                   seed: int = 7, markers: Markers = Markers()) -> DataFrame:
+                   seed: int = 7, markers: Markers = Markers(), read_back: bool = False) -> DataFrame:
     """``docs`` with ``n_lines``, ``form``, ``prefix_chars``, ``middle_chars`` and the training text ``fim_text``.
 
     ``rate`` percent of the texts are rearranged, ``spm_rate`` percent of those with the suffix first (``spm``), the others
     with the prefix first (``psm``); the middle comes last. Cuts and form depend only on ``seed`` and the id, so reruns
     agree and rows with one id are cut by the same draws. Texts that are empty, null or hold a marker stay ``plain``, with
     null piece lengths. A null id draws like an empty one. Input columns named like an added one are replaced.
+
+    ``read_back`` also restores every text from what was made of it and adds the digest, ``restored_sha256``. That happens
+    while the training texts are at hand, so they need not be sent to Python again as :func:`restored_text` does.
     """
-    @F.arrow_udf(RESULT)
+    @F.arrow_udf(RESULT[:-1] + ",restored_sha256:string>" if read_back else RESULT)
     def arranged(texts: pa.Array, h1: pa.Array, h2: pa.Array, h3: pa.Array, h4: pa.Array) -> pa.Array:
         draws = np.stack([h.to_numpy(zero_copy_only=False) for h in (h1, h2, h3, h4)])
-        return pa.concat_arrays([_arrange(data, offsets, draws[:, rows], rate, spm_rate, markers)
+        made = pa.concat_arrays([_arrange(data, offsets, draws[:, rows], rate, spm_rate, markers)
                                  for rows, data, offsets in _groups(texts)])
+        return _with_digest(made, markers) if read_back else made
 
-    added = ("n_lines", "form", "prefix_chars", "middle_chars", "fim_text")
+    added = ("n_lines", "form", "prefix_chars", "middle_chars", "fim_text", *["restored_sha256"] * read_back)
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_col).cast("string"), F.lit(""))), 256)
     draws = [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
@@ -186,7 +203,6 @@ def restored_text(fim_text: Column, form: Column, markers: Markers = Markers())
     """The exact text that :func:`fill_in_middle` was given; empty for null."""
     @F.arrow_udf("string")
     def restored(texts: pa.Array, forms: pa.Array) -> pa.Array:
-        names = np.array(forms.fill_null("plain").to_pylist(), dtype=object)
-        return pa.concat_arrays([_restore(data, offsets, names[rows], markers) for rows, data, offsets in _groups(texts)])
+        return _read_back(texts, forms, markers)
 
     return restored(fim_text, form)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.llm.benchmark_leaks import find_leaks
-from kosha.llm.fill_in_middle import fill_in_middle, restored_text
+from kosha.llm.fill_in_middle import fill_in_middle
 from kosha.llm.language_id import PieceModel, fit_piece_model, predict_language, read_vocabulary
 from kosha.llm.licenses import find_licenses
 from kosha.llm.mixing import mix_sources
@@ -96,10 +96,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How every document is cut for fill-in-the-middle training, with digests of the training text and of the text read back."""
-    made = fill_in_middle(read_table(spark, folder, "documents"))
+    made = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"), read_back=True)
     return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
-                       F.sha2("fim_text", 256).alias("output_sha256"),
-                       F.sha2(restored_text(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"))
+                       F.sha2("fim_text", 256).alias("output_sha256"), "restored_sha256")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,3 +67,12 @@ def test_no_rows_and_bad_markers(spark):
     assert fim.fill_in_middle(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     with pytest.raises(ValueError):
         fim.Markers(prefix="P>")
+
+
+def test_texts_are_read_back_where_they_are_made(spark):
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    out = fim.fill_in_middle(docs, rate=60, read_back=True)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    digest = {r.doc_id: r.restored_sha256 for r in out.collect()}
+    assert digest == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, text in enumerate(texts())}
