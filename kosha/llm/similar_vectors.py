@@ -3,16 +3,16 @@
 Vectors are scaled to length one, where a cosine is a distance. Each belongs to the
 cell of its nearest pivot. By the triangle inequality a vector can only be near a
 member of another cell if it is not much farther from that cell's pivot than
-from its own, nor farther than the cell's radius and the range together; only to
-such cells it is copied, and the cells are joined independently.
+from its own, nor farther than the cell's radius and the range together; only with
+such cells it is compared.
 
 Vectors within half the range of their pivot are all within the range of each
 other. They form a cell of their own, the core, whose members need no comparison
 among themselves, so a huge group of near copies costs no more than its size.
-Large cells are split into parts; a part holds a bounded number of members
-and reads what the cell is compared with as a stream. No pair leaves a part: it
-returns how many links each member has, and enough links to connect what it found
-connected.
+Cells are stored as blocks of a bounded number of vectors. Tasks read the pairs of
+blocks they compare from there, so no vector is copied or shuffled once per cell. No pair
+leaves a task: it returns how many links each vector has, and enough links to connect what
+it found connected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,7 @@ _SLACK = 1e-7
 class Cell:
     size: int
     radius: float
-    first_part: int
-    parts: int
+    first: object
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -81,87 +81,122 @@ def _settle(pivots: np.ndarray, reach: float) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-def _deal(pivots: np.ndarray, cells: dict[int, Cell], reach: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Send each vector to one part of its cell as a member, and to all parts of the cells it may have links in."""
+def _may_link(units: np.ndarray, away: np.ndarray, pivots: np.ndarray, radius: np.ndarray, reach: float) -> np.ndarray:
+    """For each vector and each cell, given by pivot and radius, whether the vector may have links in it."""
+    to = _distances(units, pivots)
+    return (to <= radius + reach + _SLACK) & (to <= away[:, None] + 2 * reach + _SLACK)
+
+
+def _pack(pivots: np.ndarray, cells: dict[int, Cell], reach: float, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks of up to ``most`` vectors of one cell, with the cells they may have links in. Rows arrive ordered by cell."""
     numbers = np.array(sorted(cells))
     radius = np.array([cells[c].radius for c in numbers])
 
+    def block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+        units, away = _matrix(table.column(1)), table.column(3).to_numpy()
+        reached = np.zeros(len(numbers), bool)
+        for at in range(0, len(units), 1000):
+            reached |= _may_link(units[at:at + 1000], away[at:at + 1000], pivots[numbers // 2], radius, reach).any(axis=0)
+        whole = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+        return pa.record_batch([pa.array([table.column(2)[0].as_py()], pa.int32()), whole(table.column(0)), whole(table.column(3)),
+                                pa.array([units.tobytes()], pa.binary()), whole(pa.array(numbers[reached], pa.int32()))],
+                               names=["cell", "ids", "away", "units", "reached"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            away = _distances(_matrix(batch.column(1)), pivots)
-            own, low = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            to = away[:, numbers // 2]
-            sent = (to <= radius + reach + _SLACK) & (to <= low[:, None] + 2 * reach + _SLACK)
-            sent &= ~((numbers == own[:, None]) & (numbers % 2 == 0))
-            member = [cells[c].first_part + h % cells[c].parts for c, h in zip(own.tolist(), batch.column(4).to_pylist(), strict=True)]
-            yield pa.record_batch([pa.array(member, pa.int32()), pa.array(np.zeros(len(own), bool)),
-                                   batch.column(0), batch.column(1)], names=["part", "visitor", "id", "unit"])
-            for at, number in enumerate(numbers.tolist()):
-                rows = pa.array(np.flatnonzero(sent[:, at]))
-                for part in range(cells[number].first_part, cells[number].first_part + cells[number].parts if len(rows) else 0):
-                    yield pa.record_batch([pa.array(np.full(len(rows), part), pa.int32()), pa.array(np.ones(len(rows), bool)),
-                                           batch.column(0).take(rows), batch.column(1).take(rows)],
-                                          names=["part", "visitor", "id", "unit"])
+        held, size, cell = [], 0, None
+        for batch in batches:
+            own = batch.column(2).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
+            for start, stop in zip(cuts, cuts[1:]):
+                while start < stop:
+                    if held and (size == most or own[start] != cell):
+                        yield block(held)
+                        held, size = [], 0
+                    taken = min(stop - start, most - size)
+                    held.append(batch.slice(start, taken))
+                    cell, size, start = own[start], size + taken, start + taken
+        if held:
+            yield block(held)
     return run
 
 
-class _Part:
-    """The members of one part, and what is known of their links so far."""
+class _Block:
+    """The vectors of one block, and what is known of their links so far."""
 
-    def __init__(self, ids: list, units: list[np.ndarray], least: float):
-        self.ids, self.units, self.least = ids, np.concatenate(units), least
-        self.narrow = self.units.astype(np.float32)
+    def __init__(self, number: int, cell: int, ids: pa.Array, units: np.ndarray, least: float):
+        self.number, self.cell, self.ids, self.units, self.least = number, cell, ids, units, least
+        self.narrow = units.astype(np.float32)
         self.links = np.zeros(len(ids), dtype=np.int64)
         self.group = np.arange(len(ids))
-        self.edges: list[tuple] = []
 
-    def meet(self, ids: list, units: np.ndarray) -> None:
+    def meet(self, units: np.ndarray, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``units`` its number of links in the block and the place of its first; ``own`` is where they stand in it."""
         near = self.narrow @ units.astype(np.float32).T
-        linked = near >= self.least
-        # Single precision decides all but the closest calls.
-        for i, j in np.argwhere(np.abs(near - self.least) < 1e-5):
-            linked[i, j] = self.units[i] @ units[j] >= self.least
-        self.links += linked.sum(axis=1)
-        for j in np.flatnonzero(linked.any(axis=0)).tolist():
-            met = np.flatnonzero(linked[:, j])
-            groups = np.unique(self.group[met])
-            if len(groups) > 1:
-                self.group[np.isin(self.group, groups)] = groups[0]
-            if ids[j] != self.ids[met[0]]:
-                self.edges.append((ids[j], self.ids[met[0]]))
-
-    def found(self, kind: pa.DataType) -> pa.RecordBatch:
-        """Each member with its number of links, then connecting links with none."""
-        chain = [(self.ids[i], self.ids[g]) for i, g in enumerate(self.group.tolist()) if i != g]
-        edges = [*self.edges, *chain]
-        return pa.record_batch([
-            pa.array([*self.ids, *(e[0] for e in edges)], kind), pa.array([*self.links.tolist(), *[None] * len(edges)], pa.int64()),
-            pa.array([*[None] * len(self.ids), *(e[1] for e in edges)], kind)], names=["id", "links", "other"])
-
-
-def _join_parts(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Join parts that arrive one after another, members first."""
+        linked = near >= self.least - 1e-5
+        first = np.full(len(units), -1)
+        if linked.any():
+            # Single precision decides all but the closest calls.
+            for i, j in np.argwhere(linked & (near < self.least + 1e-5)):
+                linked[i, j] = self.units[i] @ units[j] >= self.least
+            if own is not None:
+                linked[own + np.arange(len(units)), np.arange(len(units))] = False
+            self.links += linked.sum(axis=1)
+            for j in np.flatnonzero(linked.any(axis=0)).tolist():
+                met = np.flatnonzero(linked[:, j])
+                groups = np.unique(self.group[met])
+                if len(groups) > 1:
+                    self.group[np.isin(self.group, groups)] = groups[0]
+                first[j] = met[0]
+        return linked.sum(axis=0), first
+
+    def found(self) -> pa.RecordBatch:
+        chained = self.group != np.arange(len(self.group))
+        return _found(self.number, self.ids, self.links, self.ids.take(pa.array(self.group)), chained)
+
+
+def _found(number: int, ids: pa.Array, links: np.ndarray, other: pa.Array, joined: np.ndarray, all_rows: bool = False) -> pa.RecordBatch:
+    """Vectors of a block with links among those compared, and one vector each is connected with."""
+    rows = np.arange(len(ids)) if all_rows else np.flatnonzero((links > 0) | joined)
+    at = pa.array(rows)
+    return pa.record_batch([pa.array(np.full(len(rows), number), pa.int64()), at.cast(pa.int32()), ids.take(at), pa.array(links[rows], pa.int64()),
+                            pc.if_else(pa.array(joined[rows]), other.take(at), pa.scalar(None, ids.type))],
+                           names=["block", "place", "id", "links", "other"])
+
+
+def _compare(pivots: np.ndarray, cells: dict[int, Cell], reach: float, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links within each pair of blocks. A block paired with itself reports all its vectors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, units, part, kind = None, [], [], None, None
-        for batch in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
-            kind = batch.column(2).type
-            parts, visitor = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            cuts = [0, *(np.flatnonzero((np.diff(parts) != 0) | (visitor[1:] != visitor[:-1])) + 1).tolist(), len(parts)]
-            for start, stop in zip(cuts, cuts[1:]):
-                run_ids = batch.column(2).slice(start, stop - start).to_pylist()
-                run_units = _matrix(batch.column(3).slice(start, stop - start))
-                if parts[start] != number:
-                    if ids:
-                        yield (part or _Part(ids, units, least)).found(kind)
-                    number, ids, units, part = parts[start], [], [], None
-                if visitor[start]:
-                    part = part or _Part(ids, units, least)
-                    part.meet(run_ids, run_units)
-                else:
-                    ids += run_ids
-                    units.append(run_units)
-        if ids:
-            yield (part or _Part(ids, units, least)).found(kind)
+        here = None
+        for batch in batches:
+            block, cell, ids, units, other, other_ids, away, other_units = batch.columns
+            for row in range(batch.num_rows):
+                number, visitor = block[row].as_py(), other[row].as_py()
+                if here is None or here.number != number:
+                    if here:
+                        yield here.found()
+                    members = ids[row].values
+                    here = _Block(number, cell[row].as_py(), members, np.frombuffer(units[row].as_buffer(), "<f8").reshape(len(members), -1), least)
+                own = cells[here.cell]
+                if number == visitor and here.cell % 2 == 0:
+                    # All of a core are linked with each other.
+                    first = pa.array([own.first], here.ids.type).take(pa.array(np.zeros(len(here.ids), int)))
+                    yield _found(number, here.ids, np.full(len(here.ids), own.size - 1), first, np.ones(len(here.ids), bool), True)
+                    continue
+                guests = other_ids[row].values
+                vectors = np.frombuffer(other_units[row].as_buffer(), "<f8").reshape(len(guests), -1)
+                sent = np.flatnonzero(_may_link(vectors, away[row].values.to_numpy(), pivots[[here.cell // 2]], np.array([own.radius]), reach)[:, 0])
+                if number == visitor:
+                    sent = np.arange(len(guests))
+                links, first = np.zeros(len(guests), np.int64), np.full(len(guests), -1)
+                for at in range(0, len(sent), 2048):
+                    some = sent[at:at + 2048]
+                    links[some], first[some] = here.meet(vectors[some], at if number == visitor else None)
+                if number == visitor:
+                    links[:] = 0  # counted as members
+                yield _found(visitor, guests, links, here.ids.take(pa.array(np.maximum(first, 0))), first >= 0, number == visitor)
+        if here:
+            yield here.found()
     return run
 
 
@@ -191,27 +226,23 @@ def similar_vector_components(vectors: DataFrame, cosine: float = 0.9, id_col: s
     pivots = np.array([np.frombuffer(r.unit, dtype="<f8") for r in chosen])
     settled = materialize(units.mapInArrow(_settle(pivots, reach), f"id {kind}, unit binary, cell int, away double"), "vector-cells")
     sizes = settled.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.max("away").alias("radius"), F.min("id").alias("first"))
-    cells: dict[int, Cell] = {}
-    firsts = sizes.orderBy("cell").collect()  # two for each pivot at most
-    parts = 0
-    for r in firsts:
-        cells[r.cell] = Cell(r.size, r.radius, parts, 1 + r.size // MEMBERS)
-        parts += cells[r.cell].parts
-
-    spread = settled.withColumn("deal", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2**31)))
-    dealt = spread.mapInArrow(_deal(pivots, cells, reach), f"part int, visitor boolean, id {kind}, unit binary")
-    found = materialize(dealt.repartition(parts, "part").sortWithinPartitions("part", "visitor").mapInArrow(
-        _join_parts(cosine), f"id {kind}, links long, other {kind}"), "vector-links")
-
-    # A member outside a core met itself as well; one in a core is linked with the rest of the core unmet.
-    core = settled.filter("cell % 2 = 0").join(
-        F.broadcast(vectors.sparkSession.createDataFrame([(r.cell, r.size, r.first) for r in firsts],
-                                                         f"cell int, size long, first {kind}")), "cell")
-    links = found.filter("links is not null").select("id", "links").join(
-        core.select("id", "size"), "id", "left").select("id", (F.col("links") + F.coalesce("size", F.lit(0)) - 1).alias("links")).groupBy("id").agg(
-        F.max("links").alias("links"))
-    groups = connected_components(found.filter("other is not null").select("id", "other").union(core.select("id", "first")),
-                                  "id", "other")
+    cells = {r.cell: Cell(r.size, r.radius, r.first) for r in sizes.collect()}  # two for each pivot at most
+
+    packed = settled.repartitionByRange(1 + n // MEMBERS, "cell", "id").sortWithinPartitions("cell").mapInArrow(
+        _pack(pivots, cells, reach, MEMBERS), f"cell int, ids array<{kind}>, away array<double>, units binary, reached array<int>")
+    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
+    left, right = blocks.drop("away"), blocks.withColumnsRenamed({c: f"other_{c}" for c in blocks.columns})
+    # Each pair of blocks meets once; a hash says which of the two stays, so that tasks get alike shares.
+    turn = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")) % 2 == 0
+    apart = ((F.col("cell") != F.col("other_cell")) | (F.col("cell") % 2 == 1)) & F.array_contains("reached", F.col("other_cell")) & \
+        F.array_contains("other_reached", F.col("cell"))
+    pairs = left.hint("shuffle_replicate_nl").join(right, (F.col("block") == F.col("other_block")) | (
+        (F.col("block") != F.col("other_block")) & ((F.col("block") < F.col("other_block")) == turn) & apart))
+    found = materialize(pairs.select("block", "cell", "ids", "units", "other_block", "other_ids", "other_away", "other_units").mapInArrow(
+        _compare(pivots, cells, reach, cosine), f"block long, place int, id {kind}, links long, other {kind}"), "vector-links")
+
+    links = found.groupBy("block", "place", "id").agg(F.sum("links").alias("links")).groupBy("id").agg(F.max("links").alias("links"))
+    groups = connected_components(found.filter("other is not null"), "id", "other")
     return everyone.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),

@@ -39,6 +39,16 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert got == all_pairs(rows)
 
 
+def test_vectors_are_stored_once_however_many_cells_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "MEMBERS", 20)
+    stored, write = {}, similar_vectors.materialize
+    monkeypatch.setattr(similar_vectors, "materialize", lambda df, name: stored.setdefault(name, write(df, name)))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).normal(size=(200, 8)))]
+    similar_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    total, largest = stored["vector-blocks"].selectExpr("sum(size(ids))", "max(size(ids))").first()
+    assert total == 200 and largest <= 20
+
+
 def test_rows_that_repeat_an_id_come_back_once_each(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, None), (4, None)]
     got = sorted(tuple(r) for r in similar_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect())
