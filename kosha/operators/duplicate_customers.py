@@ -8,7 +8,7 @@ for one person and for two. Pairs that are very likely one person are joined int
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosha.functions.sequence import running_totals
@@ -18,6 +18,7 @@ from kosha.sources.sinks import materialize
 #: Each feature with its number of levels, the highest being full agreement.
 LEVELS = {"name": 3, "account": 2, "device": 2, "handle": 2, "city": 2}
 _KINDS = ("account", "device", "handle")
+_STRETCH = 1000
 
 
 def fit_weights(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -42,14 +43,31 @@ def candidate_pairs(people: DataFrame, belongings: DataFrame, near: int) -> Data
     """Pairs of customers worth comparing: those who stand next to each other, by name, among all who share something.
 
     A name's copies stand in a row, so they are linked through each other however many share one device. Positions
-    come from range slices, and no group is compared with itself as a whole.
+    come from range slices, and the order is read in stretches that overlap by ``near`` customers, so no group is sorted or
+    compared as a whole and hardly a row is copied.
     """
     shared = belongings.join(people.select("CustomerID", "name"), "CustomerID")
-    placed = materialize(running_totals(shared, ["kind", "value"], ["name", "CustomerID"], seq_name="place").select(
-        "kind", "value", "place", "CustomerID"), "customers-in-order")
-    after = placed.select("kind", "value", F.col("CustomerID").alias("left"), F.explode(F.sequence(F.col("place") + 1, F.col("place") + near)).alias("place"))
-    return after.join(placed, ["kind", "value", "place"]).select(
-        F.least("left", "CustomerID").alias("left"), F.greatest("left", "CustomerID").alias("right")).distinct()
+    placed = running_totals(shared, ["kind", "value"], ["name", "CustomerID"], seq_name="place")
+    stretch = F.floor(F.col("place") / _STRETCH)
+    both = F.when(F.col("place") % _STRETCH < near, F.array(stretch - 1, stretch)).otherwise(F.array(stretch))
+    by_place = Window.partitionBy("kind", "value", "stretch").orderBy("place")
+    after = F.array(*[F.lead("CustomerID", i).over(by_place) for i in range(1, near + 1)])
+    return placed.select("kind", "value", "place", "CustomerID", F.explode(both).alias("stretch")).select(
+        F.col("CustomerID").alias("left"), after.alias("after")).select("left", F.explode("after").alias("right")).dropna().select(
+        F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+
+
+def things_of_fewer(pairs: DataFrame, things: DataFrame) -> DataFrame:
+    """Each pair with the things of the one, ``few``, who uses fewer of them; ``many`` is the other.
+
+    Whatever two customers share is among these. A payment hub uses very many things and is compared with very many customers.
+    """
+    sizes = things.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("n"))
+    sized = pairs.join(sizes.toDF("left", "left_n"), "left").join(sizes.toDF("right", "right_n"), "right")
+    fewer = F.col("left_n") <= F.col("right_n")
+    sides = sized.select("left", "right", F.when(fewer, F.col("left")).otherwise(F.col("right")).alias("few"),
+                         F.when(fewer, F.col("right")).otherwise(F.col("left")).alias("many"))
+    return sides.join(things.withColumnRenamed("CustomerID", "few"), "few")
 
 
 def duplicate_customers(people: DataFrame, belongings: DataFrame, sure: float = 0.95, near: int = 5) -> DataFrame:
@@ -60,10 +78,13 @@ def duplicate_customers(people: DataFrame, belongings: DataFrame, sure: float =
     and fraud rings do, is not enough to be one person.
     """
     people = materialize(people, "people")
-    things = materialize(belongings.dropna().join(people.select("CustomerID"), "CustomerID").select("CustomerID", "kind", "value").distinct(), "belongings")
+    # Most things have one user and say nothing about others.
+    used = materialize(belongings.dropna().join(people.select("CustomerID"), "CustomerID").select("CustomerID", "kind", "value").distinct(), "belongings")
+    several = used.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("users")).filter("users > 1").select("kind", "value")
+    things = materialize(used.join(several, ["kind", "value"], "left_semi").select("CustomerID", "kind", "value"), "shared-belongings")
     pairs = materialize(candidate_pairs(people, things, near), "customer-pairs")
-    common = pairs.join(things.withColumnRenamed("CustomerID", "left"), "left").join(
-        things.withColumnRenamed("CustomerID", "right"), ["right", "kind", "value"]).groupBy("left", "right").agg(
+    common = things_of_fewer(pairs, things).join(
+        things.withColumnRenamed("CustomerID", "many"), ["many", "kind", "value"]).groupBy("left", "right").agg(
         *[F.max((F.col("kind") == k).cast("int")).alias(k) for k in _KINDS])
     side = lambda name: people.select(F.col("CustomerID").alias(name), F.struct("name", "city").alias(name + "_is"))
     edits = F.levenshtein("left_is.name", "right_is.name")

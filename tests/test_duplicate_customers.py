@@ -2,7 +2,7 @@
 
 import random
 
-from kosha.operators.duplicate_customers import duplicate_customers
+from kosha.operators.duplicate_customers import duplicate_customers, things_of_fewer
 from kosha.plans.insight_jobs import duplicate_customer_matching
 
 PEOPLE = "CustomerID string, name string, city string"
@@ -50,3 +50,10 @@ def test_job_returns_each_customer_once(spark, sf001):
     assert len(got) > 1000 and not got.CustomerID.duplicated().any()
     groups = got.groupby("PersonID").size()
     assert (groups > 1).mean() < 0.05
+
+
+def test_a_hub_is_not_multiplied_by_its_own_things(spark):
+    things = spark.createDataFrame([(c, "device", f"d{i}") for i in range(200) for c in ("hub", f"c{i}")], BELONGINGS)
+    pairs = spark.createDataFrame([tuple(sorted(("hub", f"c{i}"))) for i in range(200)], "left string, right string")
+    rows = things_of_fewer(pairs, things).collect()
+    assert sorted((r.few, r.many, r.value) for r in rows) == sorted((f"c{i}", "hub", f"d{i}") for i in range(200))
