@@ -50,19 +50,23 @@ def reactivated_accounts(balances: DataFrame, fact: DataFrame, days: int = 7, li
 def split_payments(fact: DataFrame, limit: float = 50000) -> DataFrame:
     """Customers and days on which payments of up to ``limit`` each add up to more within 24 hours.
 
-    A window never reaches beyond the day before, so each day is judged with that day's rows at hand; this splits
-    the history of a very active customer by day.
+    What was paid in the 24 hours up to a payment is the running total there less the one at a marker 24 hours earlier. So each
+    payment costs the same however many a customer makes, and the history of a very active one is split like any other.
     """
-    rows = fact.filter(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull() & succeeded()
-                       & (F.col("amount") > 0) & (F.col("amount") <= limit)).select(
-        F.col("customer_id").alias("CustomerID"), F.to_date("txn_timestamp").alias("day"), "txn_timestamp",
-        F.unix_micros("txn_timestamp").alias("at"), money(F.col("amount")).alias("amount"))
-    seen = rows.select("*", F.explode(F.array("day", F.date_add("day", 1))).alias("alert_date"))
-    last_day = Window.partitionBy("CustomerID", "alert_date").orderBy("at").rangeBetween(1 - 86_400_000_000, 0)
-    totals = seen.withColumn("total", F.sum("amount").over(last_day)).filter(
-        (F.col("day") == F.col("alert_date")) & (F.col("total") > limit))
-    return totals.groupBy("CustomerID", "alert_date").agg(
-        F.max("total").cast(_SUM).alias("peak_amount"), F.min("txn_timestamp").alias("first_at"))
+    cents, at = (money(F.col("amount")) * 100).cast("long"), F.unix_micros("txn_timestamp")
+    moments = fact.filter(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull() & succeeded()
+                          & (F.col("amount") > 0) & (F.col("amount") <= limit)).groupBy(
+        F.col("customer_id").alias("CustomerID"), at.alias("moment")).agg(F.sum(cents).alias("paid"))
+    # A marker stands before the payments of its moment, which still count.
+    mark = F.struct((F.col("moment") - 86_399_999_999).alias("at"), F.lit(0).cast("long").alias("paid"), F.lit(False).alias("pays"))
+    payment = F.struct(F.col("moment").alias("at"), "paid", F.lit(True).alias("pays"))
+    placed = moments.select("CustomerID", "moment", F.explode(F.array(mark, payment)).alias("m")).select("CustomerID", "moment", "m.*")
+    so_far = running_totals(placed, ["CustomerID"], ["at", "pays"], sums={"so_far": F.col("paid")})
+    within = so_far.groupBy("CustomerID", "moment").agg(
+        F.sum(F.when(F.col("pays"), F.col("so_far")).otherwise(-F.col("so_far"))).alias("cents"))
+    return within.select("CustomerID", F.timestamp_micros("moment").alias("at"), (F.col("cents").cast("decimal(20,0)") / 100).cast(_SUM).alias("total")).filter(
+        F.col("total") > limit).groupBy("CustomerID", F.to_date("at").alias("alert_date")).agg(
+        F.max("total").alias("peak_amount"), F.min("at").alias("first_at"))
 
 
 def reconciled_balances(balances: DataFrame, fact: DataFrame) -> DataFrame:
