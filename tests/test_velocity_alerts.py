@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
-from kosha.streaming.velocity_alerts import raised_alerts, start_velocity_alerts
+import pandas as pd
+
+from kosha.streaming.velocity_alerts import Velocity, raised_alerts, start_velocity_alerts
 
 START = dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc)
 HOUR = dt.timedelta(hours=1)
@@ -49,3 +51,22 @@ def test_alerts_come_once_across_restarts(spark, tmp_path):
            for r in raised_alerts(spark, str(tmp_path / "alerts")).collect()]
     assert len(got) == len(set(got)) and set(got) == plain_alerts(events)
     assert [g[0] for g in got if g[1] == "example"] == ["x2"]
+
+
+def test_redelivered_events_leave_the_state_alone():
+    class State:
+        value, updates = None, 0
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value, self.updates = value, self.updates + 1
+
+    alerts = Velocity(3_600_000_000, 3)
+    alerts.state = State()
+    # Made-up events, the later one first.
+    events = pd.DataFrame({"event_id": ["b", "a"], "at": [20, 10], "cents": [5, 7]})
+    for _ in range(2):
+        assert list(alerts.handleInputRows(("customer",), iter([events]), None)) == []
+    assert alerts.state.updates == 1 and alerts.state.value == (20, "b", None, [10, 20], [7, 5])
