@@ -126,3 +126,15 @@ def test_stream_tables_neither_lose_nor_repeat_rows(spark, monkeypatch):
         publish_json_array(rows(("a", 1), ("b", 2)), folder)
     sent = [row for message in spark.read.text(folder).collect() for row in json.loads(message.value)]
     assert sorted(sent, key=str) == [{"k": "a", "v": 1}, {"k": "b", "v": 2}]
+
+
+def test_bronze_load_stores_digests_as_bytes(spark, sf001):
+    stored = {}
+
+    def write(df, name):
+        stored[name] = dict(df.dtypes)
+        return df
+
+    ingest_jobs.load_bronze(ingest_jobs.resolved_lines(spark, sf001), write)
+    assert stored["staging/resolved_lines"]["line_digest"] == "binary"
+    assert "line_digest" not in stored["bronze/ATMTransactions"]
