@@ -123,3 +123,10 @@ def test_activity_sessions_split_on_gaps_over_thirty_minutes(spark):
         ("A", t0 + dt.timedelta(minutes=60, seconds=1), t0 + dt.timedelta(minutes=60, seconds=1), 1, 1, 0),
         ("B", t0, t0, 1, 0, 0),
     ], key=repr)
+
+
+def test_numbering_moves_rows_once(spark):
+    df = spark.createDataFrame([(i * 7 % 50, str(i)) for i in range(50)], "k int, v string")
+    out = global_row_number(df, ["k"], name="n", columns=["v"])
+    assert {r.v: r.n for r in out.collect()} == {str(i): i * 7 % 50 + 1 for i in range(50)}
+    assert out.columns == ["v", "n"] and "row_number" not in out._jdf.queryExecution().executedPlan().toString()
