@@ -7,9 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from kosha.functions.parsing import finite_number, json_object
-from kosha.operators import graphs, learning, notifications, quality, realtime, sketches, star
+from kosha.operators import graphs, ingest, learning, notifications, quality, realtime, sketches, star
 from kosha.plans import ingest_jobs, lake_jobs
 from kosha.sources.sinks import publish_json_array
+from kosha.sources.tables import conform_feed
 from kosha.streaming import upsert_log
 from kosha.streaming.upsert_log import BatchLog, UpsertLog
 
@@ -138,3 +139,19 @@ def test_bronze_load_stores_digests_as_bytes(spark, sf001):
     ingest_jobs.load_bronze(ingest_jobs.resolved_lines(spark, sf001), write)
     assert stored["staging/resolved_lines"]["line_digest"] == "binary"
     assert "line_digest" not in stored["bronze/ATMTransactions"]
+
+
+def test_named_columns_are_upserted_once(spark):
+    at = dt.datetime(2025, 5, 1)
+    lines = [("upi/a.csv", at, "t1", "c1", "70000"), ("upi/b.csv", at + dt.timedelta(1), "t1", "c2", "10"),
+             ("upi/b.csv", at, "t2", None, "5"), ("neft/c.csv", at, "t3", "c3", "60000")]
+    feed = conform_feed(spark.createDataFrame(lines, "source_file string, file_time timestamp, TxnID string, CustomerID string, Amount string"))
+    resolved = ingest.resolve_lines(feed, F.lit(at))
+    lake = lake_jobs.Lake(resolved, columns=("transaction_id", "customer_id"))
+    assert sorted(tuple(r) for r in lake.wh_fact.collect()) == [("t1", "c2"), ("t2", None)]
+    assert lake.wh_fact.columns == ["TransactionID", "CustomerID"]
+    for df in (lake.fact, lake.transactions("customer_id", channel="UPI")):
+        assert "Aggregate" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert lake.transactions("customer_id", channel="ATM").isEmpty()
+    assert sorted(r.txn_id for r in lake.silver_alerts.collect()) == sorted(
+        r.txn_id for r in lake_jobs.Lake(resolved).silver_alerts.collect())
