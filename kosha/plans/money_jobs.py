@@ -53,7 +53,7 @@ def network_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of all detectors as one case per customer and period, so that investigators work from one list."""
-    lake = build_lake(spark, folder, shared=True)
+    lake = build_lake(spark, folder, columns=("customer_id", "txn_timestamp", "amount", "fraud_flags", "status"))
 
     def signals(df: DataFrame, customer: str, at: str, kind: str, amount: str | None = None) -> DataFrame:
         return df.select(F.col(customer).alias("CustomerID"), F.col(at).alias("at"), F.lit(kind).alias("kind"),
