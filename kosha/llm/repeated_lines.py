@@ -156,6 +156,7 @@ def drop_repeated_lines(docs: DataFrame, batch: Column, id_col: str = "doc_id",
     added = ("n_lines", "n_dropped", "kept_text")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]).alias("row"),
                        F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    return rows.join(dropped, F.col("id").eqNullSafe(F.col("doc")) & (F.col("key") == F.col("text_key")), "left").select(
+    # Most documents lose some line, so what is dropped grows with the texts: sorted at any size, never sent whole to every task.
+    return rows.join(dropped.hint("merge"), F.col("id").eqNullSafe(F.col("doc")) & (F.col("key") == F.col("text_key")), "left").select(
         "row.*", (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.size("numbers"), F.lit(0)).cast("long").alias("n_dropped"), cut("text", "numbers").alias("kept_text"))

@@ -70,6 +70,12 @@ def test_settled_lines_are_not_added_again(spark, tmp_path):
     assert sorted(r.line for r in index.read(index.runs()[1]).collect()) == [2, 3]
 
 
+def test_dropped_lines_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, "A line that all texts have") for i in range(5)], "doc_id long, text string")
+    plan = drop_repeated_lines(docs, F.lit(0))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_lines(empty, F.lit(0)).collect() == []
