@@ -28,7 +28,7 @@ class FileIngestSinks:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.bronze = UpsertLog(f"{self.root}/bronze_transactions", ["txn_type", "id"], ingest.bronze_order())
+        self.bronze = UpsertLog(f"{self.root}/bronze_transactions", ["txn_type", "id"], ingest.BRONZE_ORDER)
         self.alerts = UpsertLog(f"{self.root}/bronze_alerts", ["id"], F.struct("file_time", "sourceFile", "amount"))
         self.rejects = BatchLog(f"{self.root}/rejects")
         self.metrics = BatchLog(f"{self.root}/ingest_metrics")

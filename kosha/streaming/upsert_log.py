@@ -67,7 +67,7 @@ class UpsertLog(BatchLog):
     """A keyed table: the row with the greatest ``order`` counts for each key."""
 
     keys: Sequence[str]
-    order: Column | str
+    order: Column | str | Sequence[str]
 
     def _parts(self, spark: SparkSession, folders: Sequence[str]) -> list[str]:
         """The newest state and those of ``folders`` that it lacks."""

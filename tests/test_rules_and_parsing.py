@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from kosha.functions.rules import fired
 from kosha.operators import ingest, realtime
+from kosha.operators.upsert import keyed_upsert
 from kosha.sources.tables import RAW_COLUMNS
 
 
@@ -117,3 +119,17 @@ def test_notifications_keep_null_fields(spark):
     scored = realtime.score_events(realtime.decode_txn_events(_events(spark, bodies), now()), now())
     msg = json_messages(realtime.alert_notifications(scored)).first()["value"]
     assert '"location":null' in msg and '"customer_id":null' in msg
+
+
+def test_rules_are_not_interpreted_per_row(spark):
+    rows = spark.createDataFrame([(3,), (1,), (None,)], "n int")
+    flags = rows.select(fired([("a", F.col("n") > 0), ("b", F.col("n") > 2)]).alias("f"), fired([]).alias("none"))
+    assert [tuple(r) for r in flags.collect()] == [(["a", "b"], []), (["a"], []), ([], [])]
+    assert "lambda" not in flags._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_listed_version_columns_travel_once(spark):
+    rows = spark.createDataFrame([("k", 1, "b", 7), ("k", 2, "a", 8), ("k", 2, None, 9), (None, 1, "c", 1)], "id string, at int, file string, n int")
+    newest = keyed_upsert(rows, ["id"], ["at", "file"], ["n", "id"])
+    assert {tuple(r) for r in newest.collect()} == {(8, "k"), (1, None)}
+    assert "max_by" not in newest._jdf.queryExecution().optimizedPlan().toString()
