@@ -37,7 +37,7 @@ def circular_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's fraud risk from their own alerts and from those of customers who share devices or accounts with them."""
-    lake = build_lake(spark, folder, shared=True)
+    lake = build_lake(spark, folder, shared=True, columns=("transaction_id", "customer_id", "device_id"))
     own = customer360.customer_fraud_score(lake.wh_fact, lake.wh_fraud).filter("CustomerID is not null")
     devices = lake.transactions("customer_id", "device_id", channel="UPI").dropna().groupBy(
         F.col("customer_id").alias("customer"), F.struct(F.lit("device").alias("kind"), F.col("device_id").alias("id")).alias("place")).agg(

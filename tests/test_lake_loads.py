@@ -155,3 +155,12 @@ def test_named_columns_are_upserted_once(spark):
     assert lake.transactions("customer_id", channel="ATM").isEmpty()
     assert sorted(r.txn_id for r in lake.silver_alerts.collect()) == sorted(
         r.txn_id for r in lake_jobs.Lake(resolved).silver_alerts.collect())
+
+
+def test_shared_lines_hold_only_the_named_columns(spark):
+    lines = spark.createDataFrame([("upi_1.csv", AT, "t1", "c1", "90000"), ("upi_2.csv", AT + dt.timedelta(1), "t1", "c2", "5")],
+                                  "source_file string, file_time timestamp, TxnID string, CustomerID string, Amount string")
+    lake = lake_jobs.Lake(ingest.resolve_lines(conform_feed(lines), F.lit(AT)), shared=True, columns=("transaction_id", "customer_id"))
+    assert lake.lines.schema["txn"].dataType.names == ["transaction_id", "customer_id", "channel"]
+    assert [tuple(r) for r in lake.wh_fact.collect()] == [("t1", "c2")]
+    assert {r.txn_id for r in lake.silver_alerts.collect()} == {"t1"}
